@@ -86,5 +86,11 @@ def upsert_last_wins(
     """
     cols = target.columns
     latest = last_per_key(incoming, key, order, [c for c in cols if c not in key]).select(*cols)
-    kept = target.join(_key_side(latest, key), _same_key(target, key), "left_anti")
-    return kept.unionByName(latest)
+    return replace_keys(target, latest, key)
+
+
+def replace_keys(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``incoming`` (one per key) replace the ``target`` rows with the same key;
+    other target rows stay unchanged."""
+    kept = target.join(_key_side(incoming, key), _same_key(target, key), "left_anti")
+    return kept.unionByName(incoming.select(*target.columns))
