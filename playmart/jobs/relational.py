@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from playmart.operators import checks
 from playmart.plans import relational as rel
+from playmart.session import new_work_dir
 from playmart.sources import tables
 
+# Namespace of the relational tables.
+NAMESPACE = "relational"
+
 
 def relational_songs(spark: SparkSession, root: str) -> DataFrame:
     """Songs dimension: the first catalog record of each song id."""
@@ -99,7 +103,26 @@ def songplay_reference_check(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def relational_star_load(spark: SparkSession, root: str) -> DataFrame:
+    """Reset and load the five relational tables from the catalog and the log,
+    checking keys and references before anything is written."""
+    return rel.load(spark, NAMESPACE, tables.song_catalog(spark, root), tables.play_log(spark, root))
+
+
+def relational_rerun_append(spark: SparkSession, root: str) -> DataFrame:
+    """Add the log to the stored users and songplay tables of an earlier load."""
+    return rel.rerun_append(
+        tables.stored_users(spark, root),
+        tables.stored_songplays(spark, root),
+        tables.song_catalog(spark, root),
+        tables.play_log(spark, root),
+        new_work_dir(spark, "relational-rerun"),
+    )
+
+
 __all__ = [
+    "relational_star_load",
+    "relational_rerun_append",
     "relational_songs",
     "relational_artists",
     "relational_users",

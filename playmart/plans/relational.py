@@ -8,12 +8,16 @@ parts of the unrounded instant, weekday Monday '0'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart import schemas
 from playmart.functions import casts, ids
 from playmart.functions import time as tf
-from playmart.operators import filters, joins, keys
+from playmart.operators import checks, filters, joins, keys
+from playmart.sinks import catalog as tables_sink
+from playmart.sinks import files
 
 
 def songs(catalog: DataFrame) -> DataFrame:
@@ -86,6 +90,11 @@ def songplays(log: DataFrame, catalog: DataFrame, first_id: int = 1) -> DataFram
     """
     matched = joins.lookup_songs(filters.plays(log), songs(catalog), artists(catalog))
     numbered = ids.sequential_id(matched, filters.LOG_ORDER, "songplay_id", start=first_id)
+    return shape_songplays(numbered)
+
+
+def shape_songplays(numbered: DataFrame) -> DataFrame:
+    """Fact columns of numbered, matched plays."""
     return numbered.select(
         "songplay_id",
         tf.epoch_seconds("ts").alias("start_time"),
@@ -114,3 +123,93 @@ def songplays_append(stored: DataFrame, log: DataFrame, catalog: DataFrame) -> D
 def find_song(catalog: DataFrame, title: str, name: str, duration: float) -> DataFrame:
     """Song and artist ids of the loaded songs matching one play exactly."""
     return joins.find_song(songs(catalog), artists(catalog), title, name, duration)
+
+
+# The five star tables, parents before children, with their declared columns.
+TABLES = {
+    "users": schemas.REL_USERS,
+    "songs": schemas.REL_SONGS,
+    "artists": schemas.REL_ARTISTS,
+    "time": schemas.REL_TIME,
+    "songplay": schemas.REL_SONGPLAY,
+}
+
+
+def star(catalog: DataFrame, log: DataFrame) -> dict[str, DataFrame]:
+    """The five star tables as DataFrames; the fact table is checkpointed."""
+    return {
+        "users": users(log),
+        "songs": songs(catalog),
+        "artists": artists(catalog),
+        "time": time(log),
+        "songplay": songplays(log, catalog),
+    }
+
+
+def star_violations(frames: dict[str, DataFrame]) -> DataFrame:
+    """Every key and reference breach of the star tables, as (rule, value) rows."""
+    parts = []
+    for table, key in (("users", "user_id"), ("songs", "song_id"), ("artists", "artist_id")):
+        bad = checks.check_primary_key(frames[table], key)
+        parts.append(bad.select(F.lit(f"{table}.{key} repeated or null").alias("rule"),
+                                F.col(key).cast("string").alias("value")))
+    refs = (
+        ("songplay", "song_id", "songs"),
+        ("songplay", "artist_id", "artists"),
+        ("songplay", "user_id", "users"),
+        ("songs", "artist_id", "artists"),
+    )
+    for child, key, parent in refs:
+        orphans = checks.check_foreign_key(frames[child], frames[parent], key)
+        parts.append(orphans.select(F.lit(f"{child}.{key} has no row in {parent}").alias("rule"),
+                                    F.col(key).cast("string").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_star(frames: dict[str, DataFrame]) -> None:
+    """Stop before any write when a key is null or repeated, or a reference has no parent."""
+    checks.raise_if_any(star_violations(frames), "relational star check failed")
+
+
+def load(spark: SparkSession, db: str, catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """Reset the five tables, check keys and references, then write all five.
+
+    Returns (table_name, row_count) read from the written tables.
+    """
+    tables_sink.reset_tables(spark, db, TABLES)
+    frames = star(catalog, log)
+    dims = [frames[t].persist(StorageLevel.MEMORY_AND_DISK) for t in ("users", "songs", "artists")]
+    try:
+        check_star(frames)
+        for name in TABLES:
+            tables_sink.append(frames[name], db, name)
+    finally:
+        for d in dims:
+            d.unpersist()
+    return tables_sink.table_counts(spark, db, list(TABLES))
+
+
+def rerun_append(
+    stored_users: DataFrame, stored_facts: DataFrame, catalog: DataFrame, log: DataFrame, out_root: str
+) -> DataFrame:
+    """Add a log to tables holding an earlier load, without a reset.
+
+    Users keep their stored rows and gain unseen ids; facts are appended with
+    ids after the stored maximum.  Both tables are written to new folders under
+    ``out_root`` (never over the tables being read).  Returns row counts.
+    """
+    spark = catalog.sparkSession
+    merged_users = users_insert_ignore(stored_users, log)
+    merged_facts = songplays_append(stored_facts, log, catalog)
+    files.write_parquet(merged_users, f"{out_root}/users")
+    files.write_parquet(merged_facts, f"{out_root}/songplay")
+    out = None
+    for name, schema in (("users", schemas.REL_USERS), ("songplay", schemas.REL_SONGPLAY)):
+        counted = files.read_parquet(spark, f"{out_root}/{name}", schema).agg(
+            F.count(F.lit(1)).alias("row_count")
+        ).select(F.lit(name).alias("table_name"), "row_count")
+        out = counted if out is None else out.unionByName(counted)
+    return out
