@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.functions import casts
 from playmart.operators import filters, keys
+from playmart.sinks import catalog as tables_sink
 from playmart.sinks import files
 
 
@@ -174,3 +175,20 @@ def merge_session_items(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     key = ["session_id", "item_in_session"]
     return keys.replace_keys(stored.dropDuplicates(key), incoming, key)
+
+
+def reset_tables(spark: SparkSession, db: str) -> DataFrame:
+    """Create the namespace if missing, drop and create the three keyed tables empty.
+
+    Returns one row per column: table_name, position, column_name, data_type
+    and key_role ('partition', 'clustering ascending', 'clustering descending'
+    or null).
+    """
+    described = tables_sink.reset_tables(spark, db, {t.name: t.schema for t in KEYED_TABLES})
+    roles = [
+        (t.name, f.name, t.key_role(f.name)) for t in KEYED_TABLES for f in t.schema.fields
+    ]
+    role_df = spark.createDataFrame(roles, "table_name string, column_name string, key_role string")
+    return described.join(role_df, ["table_name", "column_name"], "left").select(
+        "table_name", "position", "column_name", "data_type", "key_role"
+    )
