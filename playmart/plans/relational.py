@@ -88,11 +88,20 @@ def songplays(log: DataFrame, catalog: DataFrame, first_id: int = 1) -> DataFram
     Plays are matched against the loaded dimensions, so a song counts under
     its first record and an artist under its first-seen name.
     """
-    matched = joins.lookup_songs(filters.plays(log), songs(catalog), artists(catalog))
+    matched = joins.lookup_songs(fact_inputs(filters.plays(log)), songs(catalog), artists(catalog))
     numbered = ids.sequential_id(matched, filters.LOG_ORDER, "songplay_id", start=first_id)
     return shape_songplays(numbered)
 
 
+def fact_inputs(plays: DataFrame) -> DataFrame:
+    """Only the play columns a fact needs (plus the lookup keys and arrival
+    order), so the checkpoint behind the ids holds no more than that."""
+    return plays.select(
+        *filters.LOG_ORDER, "song", "artist", "length", "ts", "userId", "level", "sessionId",
+        "location", "userAgent",
+    )
+
+
 def shape_songplays(numbered: DataFrame) -> DataFrame:
     """Fact columns of numbered, matched plays."""
     return numbered.select(
