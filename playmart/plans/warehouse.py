@@ -10,6 +10,7 @@ are written; repeated keys are only reported.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,6 +198,24 @@ def key_reports(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+KEY_REPORT = schemas.struct(("table_name", schemas.S), ("key_value", schemas.S), ("occurrences", schemas.L))
+
+
+def write_key_report(spark: SparkSession, db: str, frames: dict[str, DataFrame]) -> None:
+    """Record repeated or null user and artist ids in ``<db>.key_report``; the
+    load goes on, as the warehouse does not enforce these keys."""
+    reports = key_reports(frames)
+    rows = None
+    for table, key in (("users", "user_id"), ("artists", "artist_id")):
+        part = reports[table].select(
+            F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"), "occurrences"
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    tables_sink.drop_table(spark, db, "key_report")
+    tables_sink.create_table(spark, db, "key_report", KEY_REPORT)
+    tables_sink.append(rows, db, "key_report")
+
+
 def load(spark: SparkSession, db: str, raw_lines: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:
     """Reset the seven tables, stage, check columns, then fill the star tables.
 
@@ -220,11 +239,16 @@ def fill_star(spark: SparkSession, db: str) -> DataFrame:
     """Build the star tables from the stored staging tables, check, and insert."""
     events = spark.table(f"`{db}`.`staging_events`")
     staged_songs = spark.table(f"`{db}`.`staging_songs`")
-    frames = star(events, staged_songs)
-    breaches = column_checks({"staging_events": events, "staging_songs": staged_songs, **frames})
-    checks.raise_if_any(breaches.filter(F.col("breaches") > 0), "warehouse column rule broken")
-    for name in STAR_TABLES:
-        tables_sink.append(frames[name], db, name)
+    frames = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in star(events, staged_songs).items()}
+    try:
+        breaches = column_checks({"staging_events": events, "staging_songs": staged_songs, **frames})
+        checks.raise_if_any(breaches.filter(F.col("breaches") > 0), "warehouse column rule broken")
+        for name in STAR_TABLES:
+            tables_sink.append(frames[name], db, name)
+        write_key_report(spark, db, frames)
+    finally:
+        for df in frames.values():
+            df.unpersist()
     return tables_sink.table_counts(spark, db, list(TABLES))
 
 
