@@ -91,3 +91,24 @@ def test_raw_lines_are_parsed_once(spark, sf_small):
     staged = warehouse.staging_events(tables.raw_log_lines(spark, sf_small))
     plan = staged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_json_lines_are_numbered_and_a_bad_line_aborts(spark):
+    import pytest
+
+    root = _folder()
+    os.makedirs(os.path.join(root, "log_data", "2025", "12"))
+    good = os.path.join(root, "log_data", "2025", "12", "2025-12-01-events.json")
+    with open(good, "w", encoding="utf-8") as f:
+        f.write('{"page": "NextSong", "ts": 3, "userId": "7"}\n{"page": "Home", "ts": 1, "userId": ""}\n')
+    rows = files.scan_json_lines(spark, root).orderBy("src_line").collect()
+    assert [(r.src_file, r.src_line, r.page, r.userId) for r in rows] == [
+        ("log_data/2025/12/2025-12-01-events.json", 1, "NextSong", "7"),
+        ("log_data/2025/12/2025-12-01-events.json", 2, "Home", ""),
+    ]
+    with open(os.path.join(root, "log_data", "2025", "12", "2025-12-02-events.json"), "w") as f:
+        f.write('{"page": "Home"\n')
+    with pytest.raises(Exception):
+        files.scan_json_lines(spark, root).collect()
+    inferred = files.scan_json_inferred(spark, good)
+    assert dict(inferred.dtypes) == {"page": "string", "ts": "bigint", "userId": "string"}
