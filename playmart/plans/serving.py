@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.functions import casts
 from playmart.operators import filters, keys
+from playmart.session import ensure_checkpoint_dir
 from playmart.sinks import catalog as tables_sink
 from playmart.sinks import files
 
@@ -152,9 +153,12 @@ def song_listeners(table: DataFrame, song_name: str) -> DataFrame:
 def build(spark: SparkSession, csv_rows: DataFrame, root: str, mode: str = "errorifexists") -> DataFrame:
     """Write the quoted extract and the three keyed tables under ``root``.
 
-    Returns (table_name, row_count) read back from storage.
+    The extract is checkpointed once to the shared folder, so the four outputs
+    read it instead of scanning the exports four times.  Returns
+    (table_name, row_count) read back from storage.
     """
-    rows = extract(csv_rows)
+    ensure_checkpoint_dir(spark)
+    rows = extract(csv_rows).checkpoint(eager=True)
     files.write_csv_quoted(rows.select(*schemas.EXTRACT_COLUMNS), f"{root}/extract", mode)
     for t in KEYED_TABLES:
         store_keyed(BUILDERS[t.name](rows), f"{root}/{t.name}", t.name, mode)
