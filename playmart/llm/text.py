@@ -149,3 +149,35 @@ def shingle_sets(s: Slice, width: int) -> list[np.ndarray]:
         else:
             out.append(np.zeros(0, np.uint64))
     return out
+
+
+def char_grams(s: Slice, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets (of 2**bits) of all runs of ``size`` characters, lower-cased, and where
+    each text's runs begin.  No run crosses from one text into the next."""
+    points = np.frombuffer(s.data.tobytes().decode("utf-8", "replace").lower().encode("utf-32-le"), np.uint32)
+    begins = s.per_text((s.data & 0xC0) != 0x80)
+    if begins.sum() != len(points):  # a few letters grow when lower-cased
+        points = np.frombuffer(s.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    bounds = np.concatenate(([0], np.cumsum(begins)))
+    n = max(0, len(points) - size + 1)
+    out = np.full(n, size, np.uint64)
+    for k in range(size):
+        out *= np.uint64(_BASE)
+        out += points[k : k + n]
+    out *= np.uint64(0xC4CEB9FE1A85EC53)
+    out >>= np.uint64(64 - bits)
+    inside = np.ones(n, bool)
+    for k in range(1, size):
+        at = bounds[1:-1] - k
+        inside[at[(at >= 0) & (at < n)]] = False
+    kept = np.concatenate(([0], np.cumsum(inside)))
+    return out[inside].astype(np.int32), kept[np.minimum(bounds, n)]
+
+
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Column sums of the rows between bounds; 0 where there are none."""
+    out = np.zeros((len(bounds) - 1, values.shape[1]))
+    full = np.flatnonzero(np.diff(bounds))
+    if len(full):
+        out[full] = np.add.reduceat(values, bounds[:-1][full], axis=0)
+    return out
