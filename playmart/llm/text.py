@@ -181,3 +181,10 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     if len(full):
         out[full] = np.add.reduceat(values, bounds[:-1][full], axis=0)
     return out
+
+
+def stem_hashes(s: Slice, w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the first ``size`` bytes of each lower-cased word longer than that, and the words' numbers."""
+    longer = np.flatnonzero(w.ends - w.starts > size)
+    cut = Words(w.starts[longer], w.starts[longer] + size, w.bounds)
+    return word_hashes(s, cut, lower=True), longer
