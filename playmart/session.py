@@ -12,23 +12,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def recommended_conf() -> dict[str, str]:
-    """Settings the jobs are designed for: adaptive execution with skew-join
-    splitting and partition coalescing, UTC session time."""
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.session.timeZone": "UTC",
-    }
-
-
 def _is_local(spark: SparkSession) -> bool:
     master = spark.sparkContext.master or ""
     return master.startswith("local")
@@ -72,13 +63,19 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/playmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        stripped = path[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def share_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package.
+
+    Sends its modules once per application, as ``spark-submit --py-files`` would,
+    so that functions running there need no installed copy.
+    """
+    sc = spark.sparkContext
+    name = f"playmart-{sc.applicationId}.zip"
+    if name in sc._python_includes:
+        return
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="playmart-")) / name
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for module in sorted(package.rglob("*.py")):
+            out.write(module, module.relative_to(package.parent))
+    sc.addPyFile(str(archive))
