@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from playmart.session import ensure_checkpoint_dir
 
+#: A table of sources is sent to all tasks up to this many rows.
+MOST_SENT_WHOLE = 100_000
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -50,6 +53,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], volume: float, mo
     )
 
 
+def _with_copies(rows: DataFrame, targets: DataFrame, doc_id: str, source: str, seed: int) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies`` to rows, by their source's rate and a hash of their id."""
+    targets = targets.checkpoint().withColumnRenamed("source", "of")
+    if targets.count() <= MOST_SENT_WHOLE:
+        targets = F.broadcast(targets)
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    draw = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    joined = rows.join(targets, F.col(source).eqNullSafe(F.col("of"))).drop("of")
+    return joined.withColumn("copies", F.floor(rate) + (draw < rate - F.floor(rate)).cast("long"))
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), volume: float = 1.5, most: float = 2.0, seed: int = 0
 ) -> DataFrame:
@@ -62,19 +76,15 @@ def mix_sources(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
-    targets = source_targets(sizes, weights, volume, most).withColumnRenamed("source", "of")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    return sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).alias("copies")
-    )
+    return _with_copies(sizes, source_targets(sizes, weights, volume, most), "doc_id", "source", seed)
 
 
-def mixed_documents(docs: DataFrame, **shares) -> DataFrame:
-    """The documents of the mix, repeated as often as ``mix_sources`` takes them, all columns kept.
-
-    Ids must be unique: a document finds its number of copies by its id.
-    """
-    copies = mix_sources(docs, **shares).select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies")).where("_copies > 0")
-    joined = docs.join(copies, docs["doc_id"] == F.col("_taken_id"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*[docs[c] for c in docs.columns])
+def mixed_documents(
+    docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), volume: float = 1.5, most: float = 2.0, seed: int = 0
+) -> DataFrame:
+    """The documents of the mix with all their columns, each repeated as often as ``mix_sources`` takes it."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    targets = source_targets(docs.select("source", word_count("text").alias("size")), weights, volume, most)
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    taken = _with_copies(whole, targets, "doc.doc_id", "doc.source", seed).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.linear import FtrlSoftmax
@@ -225,16 +225,12 @@ def _offset(weights: np.ndarray, bias: float, known: list[tuple[np.ndarray, bool
     return -float(cuts[int(np.argmin(lost))])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` from 0 to 1 and ``predicted`` (1 from 0.5) for each row.
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """The model's score from 0 to 1 for a text column; a null or empty text has no terms and scores as clean."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    A null or empty text has no terms and scores as clean.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            score = shared.value.score(batch["text"])
-            yield pa.record_batch([batch["doc_id"], pa.array(score), pa.array((score >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int")
+    return score(text)
