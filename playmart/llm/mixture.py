@@ -48,7 +48,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], volume: float, mo
     share = (volume * F.sum("source_size").over(whole) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     return (
         sources.withColumn("share", share)
-        .withColumn("level", F.min(F.when(F.col("share") * F.col("weight") <= F.col("limit"), F.col("share"))).over(whole))
+        .withColumn("first", F.when(F.col("share") * F.col("weight") <= F.col("limit"), F.struct(F.col("limit") / F.col("weight"), "share")))
+        .withColumn("level", F.min("first").over(whole)["share"])
         .select("source", "source_size", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), "limit")).alias("target"))
     )
 
