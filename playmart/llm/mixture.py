@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.llm.small import broadcast_if_small
 from playmart.session import ensure_checkpoint_dir
 
 #: A table of sources is sent to all tasks up to this many rows.
@@ -56,9 +57,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], volume: float, mo
 
 def _with_copies(rows: DataFrame, targets: DataFrame, doc_id: str, source: str, seed: int) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to rows, by their source's rate and a hash of their id."""
-    targets = targets.checkpoint().withColumnRenamed("source", "of")
-    if targets.count() <= MOST_SENT_WHOLE:
-        targets = F.broadcast(targets)
+    targets = broadcast_if_small(targets.withColumnRenamed("source", "of").checkpoint(), MOST_SENT_WHOLE)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) / F.lit(float(1 << 53))
     joined = rows.join(targets, F.col(source).eqNullSafe(F.col("of"))).drop("of")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.graph import connected_components
+from playmart.llm.small import broadcast_if_small
 from playmart.llm.text import mix, shingle_sets, slices
 from playmart.session import ensure_checkpoint_dir
 
@@ -185,12 +186,24 @@ def _shared_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash, enough to compare two sets."""
+    short = shingles >> np.uint64(24)
+    return short.astype(np.uint32).tobytes() + (short >> np.uint64(32)).astype(np.uint8).tobytes()
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    buffer = packed.as_buffer()
+    n = buffer.size // 5
+    return np.frombuffer(buffer, np.uint32, n) + (np.frombuffer(buffer, np.uint8, n, 4 * n).astype(np.uint64) << np.uint64(32))
+
+
 def _set_batches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [x for s in slices(batch["text"]) for x in shingle_sets(s, width)]
             yield pa.record_batch(
-                [pa.array([set_id(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())],
+                [pa.array([set_id(x) for x in sets], pa.int64()), pa.array([_packed(x) for x in sets], pa.binary())],
                 ["set_id", "shingles"],
             )
 
@@ -202,7 +215,7 @@ def _linked_batches(share: int):
         for batch in batches:
             linked = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
-                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                a, b = _unpacked(x), _unpacked(y)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * both >= share * (len(a) + len(b) - both))
             yield pa.record_batch([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -258,8 +271,9 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataF
     groups = kept.withColumn("weight", F.sum("size").over(weights)).drop("size").checkpoint()
 
     members = groups.select("set_id").distinct()
-    first = digests.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members, "set_id").select("doc_id")
-    sets = texts.join(first, "doc_id", "left_semi").select("text").mapInArrow(_set_batches(width), "set_id long, shingles binary").checkpoint()
+    first = digests.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members, "set_id").select("doc_id").checkpoint()
+    compared = texts.join(broadcast_if_small(first), "doc_id", "left_semi").select("text")
+    sets = compared.mapInArrow(_set_batches(width), "set_id long, shingles binary").checkpoint()
 
     tested, links, labels = None, None, None
     while True:
@@ -268,8 +282,8 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataF
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
         new = (
-            pairs.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+            pairs.join(sets.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b")
+            .join(sets.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a")
             .mapInArrow(_linked_batches(share), "a long, b long")
             .checkpoint()
         )
