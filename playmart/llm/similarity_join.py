@@ -34,6 +34,8 @@ from playmart.session import ensure_checkpoint_dir
 #: Signatures that one task sorts, and those that a task gathers before it sends them on.
 BUCKET_SIGNATURES = 3_000_000
 SEND_SIGNATURES = 1_500_000
+#: Sets that are compared go to every task whole up to this size in all; beyond it they are shuffled.
+SENT_WHOLE_BYTES = 48 << 20
 #: Up to this many differing shingles, signatures cover pairs of parts.
 PAIRED_UP_TO = 12
 
@@ -275,6 +277,9 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataF
     compared = texts.join(broadcast_if_small(first), "doc_id", "left_semi").select("text")
     sets = compared.mapInArrow(_set_batches(width), "set_id long, shingles binary").checkpoint()
 
+    if (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= SENT_WHOLE_BYTES:
+        sets = F.broadcast(sets)
+
     tested, links, labels = None, None, None
     while True:
         pairs = _hub_pairs(groups, labels)

@@ -64,6 +64,8 @@ def test_nearest_vectors_equal_those_of_all_products(spark, tables):
 
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 9)] + [(20, k) for k in range(21, 40)] + [(5, 5), (21, 20)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {i: 1 for i in range(2, 10)} | {k: 20 for k in range(21, 40)}
-    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+    table = spark.createDataFrame(links, "a long, b long")
+    for few in (0, 1000):
+        got = {r.node: r.component for r in connected_components(table, few).collect()}
+        assert got == {i: 1 for i in range(2, 10)} | {k: 20 for k in range(21, 40)}
+        assert connected_components(table.limit(0), few).count() == 0
