@@ -1,8 +1,8 @@
 """Approximate distinct counts and top-k rankings.
 
-``approx_distinct`` uses HyperLogLog++ (``approx_count_distinct``): each task
-keeps a fixed-size sketch per group and sketches merge across the shuffle, so
-memory per group is bounded whatever the number of distinct values.
+``approx_distinct`` uses HyperLogLog sketches: each task keeps one of bounded size
+per group, exact while a group has few values, and sketches merge across the
+shuffle, so memory per group is bounded whatever the number of distinct values.
 """
 
 from __future__ import annotations
@@ -12,20 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the sketches.  With 1% the 5% bound is five
-# standard deviations; with 2% it is two and a half, and small groups are
-# counted nearly exactly by the sketch's sparse mode.
-TIGHT_RSD = 0.01
-DEFAULT_RSD = 0.02
+# Base-2 logarithm of a sketch's buckets; the relative standard deviation is about
+# 0.8% with 14 and 1.6% with 12.
+TIGHT_BITS = 14
+DEFAULT_BITS = 12
 
 
 def approx_distinct(
-    df: DataFrame, group_by: Sequence[Column | str], value: str, alias: str, rsd: float = DEFAULT_RSD
+    df: DataFrame, group_by: Sequence[Column | str], value: str, alias: str, bits: int = DEFAULT_BITS
 ) -> DataFrame:
-    """Estimated number of distinct non-null ``value`` per group, as a double."""
-    return df.groupBy(*group_by).agg(
-        F.approx_count_distinct(value, rsd).cast("double").alias(alias)
-    )
+    """Estimated number of distinct non-null ``value`` per group, as a double; 0 for a group without any."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(bits)))
+    return df.groupBy(*group_by).agg(F.coalesce(estimate, F.lit(0)).cast("double").alias(alias))
 
 
 def top_k(

@@ -51,7 +51,7 @@ def approx_daily_active_users(log: DataFrame) -> DataFrame:
     active = filters.known_user(log).select(
         F.to_date(tf.utc_timestamp("ts")).alias("day"), "userId"
     )
-    return approx.approx_distinct(active, ["day"], "userId", "active_users", approx.TIGHT_RSD)
+    return approx.approx_distinct(active, ["day"], "userId", "active_users", approx.TIGHT_BITS)
 
 
 def approx_listeners_per_song(log: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def approx_listeners_per_song(log: DataFrame) -> DataFrame:
     listeners = plays.select(
         "song", F.when(F.col("userId") != "", F.col("userId")).alias("userId")
     )
-    return approx.approx_distinct(listeners, ["song"], "userId", "listeners", approx.DEFAULT_RSD)
+    return approx.approx_distinct(listeners, ["song"], "userId", "listeners", approx.DEFAULT_BITS)
 
 
 def files_per_folder(log: DataFrame) -> DataFrame:

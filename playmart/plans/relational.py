@@ -137,8 +137,8 @@ def find_song(catalog: DataFrame, title: str, name: str, duration: float) -> Dat
 # The five star tables, parents before children, with their declared columns.
 TABLES = {
     "users": schemas.REL_USERS,
-    "songs": schemas.REL_SONGS,
     "artists": schemas.REL_ARTISTS,
+    "songs": schemas.REL_SONGS,
     "time": schemas.REL_TIME,
     "songplay": schemas.REL_SONGPLAY,
 }
@@ -184,15 +184,17 @@ def check_star(frames: dict[str, DataFrame]) -> None:
 
 
 def load(spark: SparkSession, db: str, catalog: DataFrame, log: DataFrame) -> DataFrame:
-    """Reset the five tables, check keys and references, then write all five.
+    """Check keys and references, then reset the five tables and write them.
+
+    A breach stops the load while the tables of the load before still stand.
 
     Returns (table_name, row_count) read from the written tables.
     """
-    tables_sink.reset_tables(spark, db, TABLES)
     frames = star(catalog, log)
     dims = [frames[t].persist(StorageLevel.MEMORY_AND_DISK) for t in ("users", "songs", "artists")]
     try:
         check_star(frames)
+        tables_sink.reset_tables(spark, db, TABLES)
         for name in TABLES:
             tables_sink.append(frames[name], db, name)
     finally:

@@ -18,6 +18,7 @@ from playmart import schemas
 from playmart.functions import time as tf
 from playmart.operators import checks, joins
 from playmart.operators.checks import ColumnRule
+from playmart.session import ensure_checkpoint_dir
 from playmart.sinks import catalog as tables_sink
 from playmart.sources import json_lines
 
@@ -217,32 +218,38 @@ def write_key_report(spark: SparkSession, db: str, frames: dict[str, DataFrame])
 
 
 def load(spark: SparkSession, db: str, raw_lines: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:
-    """Reset the seven tables, stage, check columns, then fill the star tables.
+    """Check, then reset the seven tables, stage, and fill the star tables.
 
     Lines that are not JSON objects go to ``<db>.quarantine``; with
     ``strict`` any such line stops the load.  A NOT NULL or width breach stops
-    it before the star tables are written.  Returns (table_name, row_count).
+    it too.  A stopped load leaves the tables of the load before as they are.  Returns (table_name, row_count).
     """
-    tables_sink.reset_tables(spark, db, TABLES)
     bad = json_lines.quarantine(raw_lines)
     if strict:
         json_lines.require_clean(bad)
+    ensure_checkpoint_dir(spark)
+    events, staged_songs = staging_events(raw_lines).checkpoint(), staging_songs(catalog)
+    check_columns({"staging_events": events, "staging_songs": staged_songs, **star(events, staged_songs)})
+    tables_sink.reset_tables(spark, db, TABLES)
     tables_sink.drop_table(spark, db, "quarantine")
     tables_sink.create_table(spark, db, "quarantine", schemas.RAW_LINES)
     tables_sink.append(bad, db, "quarantine")
-    tables_sink.append(staging_events(raw_lines), db, "staging_events")
-    tables_sink.append(staging_songs(catalog), db, "staging_songs")
+    tables_sink.append(events, db, "staging_events")
+    tables_sink.append(staged_songs, db, "staging_songs")
     return fill_star(spark, db)
 
 
+def check_columns(frames: dict[str, DataFrame]) -> None:
+    """Stop when a column holds a null or a value that its rule forbids."""
+    checks.raise_if_any(column_checks(frames).filter(F.col("breaches") > 0), "warehouse column rule broken")
+
+
 def fill_star(spark: SparkSession, db: str) -> DataFrame:
-    """Build the star tables from the stored staging tables, check, and insert."""
+    """Build the star tables from stored staging tables that passed the checks, and insert."""
     events = spark.table(f"`{db}`.`staging_events`")
     staged_songs = spark.table(f"`{db}`.`staging_songs`")
     frames = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in star(events, staged_songs).items()}
     try:
-        breaches = column_checks({"staging_events": events, "staging_songs": staged_songs, **frames})
-        checks.raise_if_any(breaches.filter(F.col("breaches") > 0), "warehouse column rule broken")
         for name in STAR_TABLES:
             tables_sink.append(frames[name], db, name)
         write_key_report(spark, db, frames)
@@ -253,7 +260,9 @@ def fill_star(spark: SparkSession, db: str) -> DataFrame:
 
 
 def rebuild_from_staging(spark: SparkSession, db: str) -> DataFrame:
-    """Drop and recreate the five star tables and refill them from the kept staging tables."""
+    """Check the kept staging tables, then drop, recreate and refill the five star tables from them."""
+    events, staged_songs = spark.table(f"`{db}`.`staging_events`"), spark.table(f"`{db}`.`staging_songs`")
+    check_columns({"staging_events": events, "staging_songs": staged_songs, **star(events, staged_songs)})
     for name in STAR_TABLES:
         tables_sink.drop_table(spark, db, name)
     for name in STAR_TABLES:
