@@ -8,7 +8,7 @@ import tempfile
 
 from playmart import schemas
 from playmart.sinks import files as sinks
-from playmart.sources import files, tables
+from playmart.sources import files, json_lines, tables
 
 
 def _folder() -> str:
@@ -112,3 +112,12 @@ def test_json_lines_are_numbered_and_a_bad_line_aborts(spark):
         files.scan_json_lines(spark, root).collect()
     inferred = files.scan_json_inferred(spark, good)
     assert dict(inferred.dtypes) == {"page": "string", "ts": "bigint", "userId": "string"}
+
+
+def test_only_lines_of_exactly_one_object_pass(spark):
+    # Lines made up for this test; several are deliberately broken.
+    good = ['{"a":1}', '  {"a":{"b":[1,2]}}  ', "{}"]
+    bad = ['{"a":1}{"b":2}', '{"a":1}, {"b":2}', '{"a":1} junk }', "[1]", '"text"', "1", "null", '{"a":1', '{"a":1}]', '{"a":1},"end of line"']
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(good + bad + ["", "  "])], "src_file string, line_no long, value string")
+    assert {r.value for r in json_lines.quarantine(lines).collect()} == set(bad)
+    assert {r.value for r in json_lines.good_lines(lines).collect()} == set(good)
