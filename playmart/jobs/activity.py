@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.plans import activity
+from playmart.plans import activity, audience, diagnosis
+from playmart.session import new_work_dir
+from playmart.sinks import files
 from playmart.sources import tables
 
 # Rows shown by a quick look at a table.
@@ -44,3 +47,36 @@ def count_log_files(spark: SparkSession, root: str) -> DataFrame:
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """A quick look: a few rows of the stored users table."""
     return tables.stored_users(spark, root).limit(PREVIEW_ROWS)
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each user, stored by user and session and read back."""
+    summary = audience.session_summary(tables.play_log(spark, root))
+    path = f"{new_work_dir(spark, 'serving')}/session_summary"
+    files.write_keyed(summary, path, ["user_id"], [F.col("session_id").asc()])
+    return files.read_parquet(spark, path, summary.schema)
+
+
+def user_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """Free and paid periods of each user in arrival order."""
+    return audience.user_level_history(tables.play_log(spark, root))
+
+
+def weekly_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners by the week of their first play, and how many return each later week."""
+    return audience.weekly_user_retention(tables.play_log(spark, root))
+
+
+def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late log lines per log day and days of lateness."""
+    return diagnosis.late_event_report(tables.play_log(spark, root))
+
+
+def catalog_record_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of the songs whose catalog records disagree on duration or year."""
+    return diagnosis.catalog_record_conflicts(tables.song_catalog(spark, root))
+
+
+def unmatched_play_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Plays left without a song by the relational load, and why."""
+    return diagnosis.unmatched_play_causes(tables.play_log(spark, root), tables.song_catalog(spark, root))
