@@ -225,23 +225,38 @@ def _linked_batches(share: int):
     return run
 
 
-def _hub_pairs(groups: DataFrame, labels: DataFrame | None) -> DataFrame:
+def _open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Groups whose members still lie in several components, each member with its component.
+
+    Components only grow together, so a group that is left out here never opens again.
+    """
+    named = groups.drop("label", "main").join(labels, groups.set_id == labels.node, "left")
+    named = named.withColumn("label", F.coalesce("component", "set_id")).drop("node", "component")
+    top = named.groupBy("signature").agg(
+        F.max(F.struct("weight", "set_id", "label"))["label"].alias("main"), F.min("label").alias("low"), F.max("label").alias("high")
+    )
+    return named.join(top.where("low <> high").select("signature", "main"), "signature")
+
+
+def _hub_pairs(groups: DataFrame, labelled: bool) -> DataFrame:
     """Pairs of a group's hub and each member that may still be outside its component."""
-    rank = F.struct("weight", "set_id")
-    if labels is None:
-        hubs = groups.groupBy("signature").agg(F.max(rank)["set_id"].alias("hub"))
-        pairs = groups.join(hubs, "signature").where("set_id <> hub")
+    if labelled:
+        hubs = groups.where("label <> main").groupBy("signature").agg(F.max(F.struct("weight", "set_id", "label")).alias("h"))
+        pairs = groups.join(hubs, "signature").where("label <> h.label").withColumn("hub", F.col("h.set_id"))
     else:
-        named = groups.join(labels, groups.set_id == labels.node, "left").withColumn("label", F.coalesce("component", "set_id")).drop("node", "component")
-        top = named.groupBy("signature").agg(
-            F.max(F.struct("weight", "set_id", "label"))["label"].alias("main"), F.min("label").alias("low"), F.max("label").alias("high")
-        )
-        split = named.join(top.where("low <> high").select("signature", "main"), "signature")
-        hubs = split.where("label <> main").groupBy("signature").agg(F.max(F.struct("weight", "set_id", "label")).alias("h"))
-        pairs = split.join(hubs, "signature").where("label <> h.label").withColumn("hub", F.col("h.set_id"))
+        hubs = groups.groupBy("signature").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("hub"))
+        pairs = groups.join(hubs, "signature").where("set_id <> hub")
     return pairs.select(F.least("hub", "set_id").alias("a"), F.greatest("hub", "set_id").alias("b")).distinct()
 
 
+def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that some pairs name, sent to every task whole if they are few."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    needed = sets.join(broadcast_if_small(named), "set_id", "left_semi")
+    few = (needed.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= SENT_WHOLE_BYTES
+    return F.broadcast(needed) if few else needed
+
+
 def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataFrame:
     """Group documents whose texts are near copies of one another.
 
@@ -274,21 +289,21 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataF
 
     members = groups.select("set_id").distinct()
     first = digests.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members, "set_id").select("doc_id").checkpoint()
-    compared = texts.join(broadcast_if_small(first), "doc_id", "left_semi").select("text")
-    sets = compared.mapInArrow(_set_batches(width), "set_id long, shingles binary").checkpoint()
-
-    if (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= SENT_WHOLE_BYTES:
-        sets = F.broadcast(sets)
+    sources = texts.join(broadcast_if_small(first), "doc_id", "left_semi").select("text")
+    sets = sources.mapInArrow(_set_batches(width), "set_id long, shingles binary").checkpoint()
 
     tested, links, labels = None, None, None
     while True:
-        pairs = _hub_pairs(groups, labels)
+        if labels is not None:
+            groups = _open_groups(groups, labels).checkpoint()
+        pairs = _hub_pairs(groups, labels is not None)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
+        compared = _sets_of(pairs, sets)
         new = (
-            pairs.join(sets.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b")
-            .join(sets.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a")
+            pairs.join(compared.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b")
+            .join(compared.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a")
             .mapInArrow(_linked_batches(share), "a long, b long")
             .checkpoint()
         )
