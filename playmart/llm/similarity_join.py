@@ -10,10 +10,11 @@ where one part alone would say little.  Linked sets therefore share a signature.
 
 Passages that many documents repeat make large groups of equal signatures.  If
 two linked sets must share t signatures, each may leave out its t - 1 commonest
-and still meet the other, which drops those groups.  Within a group, members are
-not compared pairwise: each is compared with one hub, the member that shares most
-with others.  Members outside the hub's component meet further hubs in later
-rounds until a round links nothing new.
+and still meet the other, which drops those groups.  Within a group, each member is
+first compared with one hub, the member that shares most with others, and those
+outside the hub's component with a second one.  This joins most near copies with few
+comparisons.  Then all pairs of a group that still lie in different components are
+compared, so the result is that of comparing every text with every other.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ BUCKET_SIGNATURES = 3_000_000
 SEND_SIGNATURES = 1_500_000
 #: Sets that are compared go to every task whole up to this size in all; beyond it they are shuffled.
 SENT_WHOLE_BYTES = 48 << 20
+#: Rounds in which groups meet a hub before their open pairs are compared; more hardly join anything.
+HUB_ROUNDS = 2
 #: Up to this many differing shingles, signatures cover pairs of parts.
 PAIRED_UP_TO = 12
 
@@ -249,6 +252,14 @@ def _hub_pairs(groups: DataFrame, labelled: bool) -> DataFrame:
     return pairs.select(F.least("hub", "set_id").alias("a"), F.greatest("hub", "set_id").alias("b")).distinct()
 
 
+def _open_pairs(groups: DataFrame, labelled: bool) -> DataFrame:
+    """All pairs of a group's members that lie in different components."""
+    label = "label" if labelled else "set_id"
+    one = groups.select("signature", F.col("set_id").alias("a"), F.col(label).alias("of_a"))
+    other = groups.select("signature", F.col("set_id").alias("b"), F.col(label).alias("of_b"))
+    return one.join(other, "signature").where("a < b and of_a <> of_b").select("a", "b").distinct()
+
+
 def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets that some pairs name, sent to every task whole if they are few."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -293,10 +304,10 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataF
     sets = sources.mapInArrow(_set_batches(width), "set_id long, shingles binary").checkpoint()
 
     tested, links, labels = None, None, None
-    while True:
+    for by_hub in (True,) * HUB_ROUNDS + (False,):
         if labels is not None:
             groups = _open_groups(groups, labels).checkpoint()
-        pairs = _hub_pairs(groups, labels is not None)
+        pairs = (_hub_pairs if by_hub else _open_pairs)(groups, labels is not None)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
@@ -307,11 +318,10 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataF
             .mapInArrow(_linked_batches(share), "a long, b long")
             .checkpoint()
         )
-        if new.isEmpty():
-            break
         tested = pairs if tested is None else tested.union(pairs)
-        links = new if links is None else links.union(new)
-        labels = connected_components(links)
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            labels = connected_components(links)
 
     named = digests.withColumn("component", F.col("set_id"))
     if labels is not None:

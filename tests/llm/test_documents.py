@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -56,6 +57,22 @@ def test_groups_equal_those_of_comparing_every_pair(tables):
     assert all(r.n_shingles == len(shingles(texts[r.doc_id])) for r in got)
 
 
+def test_texts_that_link_only_to_each_other_are_found_around_a_common_passage(spark):
+    # Texts made up for this test: a passage of 80 words with one word changed in the first two, which
+    # just link, and two words in the others, which link with nothing but share more with all.
+    rnd, texts = random.Random(4), {}
+    for d in range(60):
+        own, at = [f"f4w{i}" for i in range(80)], rnd.randrange(5, 74)
+        own[at] = f"f4d{d}x"
+        if d > 1:
+            own[at + 1] = f"f4d{d}y"
+        texts[d] = " ".join(own)
+    want = components(texts)
+    assert want[1] == 0
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == want
+
+
 def test_groups_of_odd_documents(spark, odd_documents):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(odd_documents).collect()}
     assert got[1] == (5, 1) and got[2] == (0, 2) and got[3] == (0, 3) and got[4] == (0, 4)
