@@ -114,7 +114,7 @@ def _digest_batches(width: int):
 
 
 def _signature_batches(width: int, share: int, buckets: int):
-    """Signatures packed by bucket: a few binary rows in place of one row for each."""
+    """Signatures packed by bucket: a few binary rows in place of one row for each.  Equal sets are sent once."""
 
     def pack(found: list, owner_of: list, owners: list[tuple[int, int, int]]) -> pa.RecordBatch:
         signature, owner = np.concatenate(found), np.concatenate(owner_of)
@@ -135,19 +135,23 @@ def _signature_batches(width: int, share: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(share)
         found, owner_of, owners, held = [], [], [], 0
+        known: set[int] = set()
         for batch in batches:
             for s in slices(batch["text"]):
-                sets = shingle_sets(s, width)
-                signature, owner, new = _signatures(sets, bands)
+                sets = {i: x for x in shingle_sets(s, width) if (i := set_id(x)) not in known}
+                known.update(sets)
+                ids = list(sets)
+                signature, owner, new = _signatures(list(sets.values()), bands)
                 if not new:
                     continue
                 found.append(signature)
                 owner_of.append(owner + np.uint32(len(owners)))
-                owners += [(set_id(sets[i]), band, spare) for i, band, spare in new]
+                owners += [(ids[i], band, spare) for i, band, spare in new]
                 held += len(signature)
                 if held >= SEND_SIGNATURES:
                     yield pack(found, owner_of, owners)
                     found, owner_of, owners, held = [], [], [], 0
+                    known.clear()
         if held:
             yield pack(found, owner_of, owners)
 
@@ -287,8 +291,10 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataF
 
     total = digests.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_SIGNATURES + 1)
+    least = digests.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    copies = digests.where("set_id is not null").join(least, "doc_id", "left_anti").select("doc_id").distinct().checkpoint()
     shared = (
-        texts.select("text")
+        texts.join(broadcast_if_small(copies), "doc_id", "left_anti").select("text")
         .mapInArrow(_signature_batches(width, share, buckets), "bucket int, signatures binary, owner binary, owners binary")
         .repartitionById(buckets, F.col("bucket"))
         .mapInArrow(_shared_batches, "signature long, set_id long, band long, spare long, size long")
@@ -299,7 +305,7 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataF
     groups = kept.withColumn("weight", F.sum("size").over(weights)).drop("size").checkpoint()
 
     members = groups.select("set_id").distinct()
-    first = digests.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members, "set_id").select("doc_id").checkpoint()
+    first = least.join(members, "set_id").select("doc_id").checkpoint()
     sources = texts.join(broadcast_if_small(first), "doc_id", "left_semi").select("text")
     sets = sources.mapInArrow(_set_batches(width), "set_id long, shingles binary").checkpoint()
 
@@ -326,5 +332,5 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataF
     named = digests.withColumn("component", F.col("set_id"))
     if labels is not None:
         named = digests.join(labels, digests.set_id == labels.node, "left").withColumn("component", F.coalesce("component", "set_id"))
-    least = named.where("set_id is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
-    return named.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    lowest = named.where("set_id is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    return named.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))

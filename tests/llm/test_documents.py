@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from playmart.llm.mixture import mix_sources, mixed_documents, source_targets
 from playmart.llm.packing import best_fit, pack_documents
 from playmart.llm.quality import assess_quality
 from playmart.llm.sampling import held_out
-from playmart.llm.similarity_join import similar_documents
+from playmart.llm.similarity_join import _signature_batches, similar_documents
 from playmart.llm.token_counts import attribute, line_tokens
 from playmart.llm.tokens import default_vocabulary, load_encoder
 from playmart.llm.toxicity import fit_label_model, toxicity, train_toxicity_model
@@ -73,6 +74,15 @@ def test_texts_that_link_only_to_each_other_are_found_around_a_common_passage(sp
     assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == want
 
 
+def test_signatures_of_copies_are_sent_once():
+    def owners(texts: list[str]) -> int:
+        batches = _signature_batches(5, 75, 1)(iter([pa.record_batch([pa.array(texts)], ["text"])] * 2))
+        return sum(len(r["owners"]) for b in batches for r in b.to_pylist())
+
+    text = " ".join(f"word{i}" for i in range(30))
+    assert owners([text] * 50 + ["another"]) == owners([text, "another"]) == owners([text]) + owners(["another"])
+
+
 def test_groups_of_odd_documents(spark, odd_documents):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(odd_documents).collect()}
     assert got[1] == (5, 1) and got[2] == (0, 2) and got[3] == (0, 3) and got[4] == (0, 4)
