@@ -4,6 +4,7 @@ Every block element gets a density: its characters per tag, lowered by the share
 of them that stands in links.  The element whose child blocks have the largest
 sum of densities holds the article.  The lowest density on the way from it up to
 the body is the threshold that blocks beside that way must reach to be kept too.
+Text that stands bare between the blocks of an element counts as a block itself.
 Elements that name themselves as something else (menus, forms, adverts, comments)
 are left out before.
 """
@@ -38,6 +39,9 @@ OTHER_PARTS = {
 #: A start tag closes open elements of these kinds, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+#: Name of a run of text that stands directly in an element.
+BARE = "#text"
+
 
 class Node:
     __slots__ = ("chars", "children", "link_chars", "links", "name", "parent", "tags", "texts")
@@ -48,6 +52,14 @@ class Node:
         self.texts: list[tuple[int, str]] = []
         self.chars = self.link_chars = self.links = self.tags = 0
 
+    def take(self, run: Node) -> None:
+        """Count bare text as the element's own."""
+        self.texts += run.texts
+        self.chars += run.chars
+        self.link_chars += run.link_chars
+        self.links += run.links
+        self.tags += run.tags
+
     def density(self) -> float:
         """Characters outside links per tag, with each link counting as a further tag."""
         return (self.chars - self.link_chars) / (1 + self.tags + self.links)
@@ -73,13 +85,20 @@ def parse(page: str) -> Node:
     skipping: list[str] = []
     block, at, text_at = 0, 0, 0
 
+    def bare() -> Node:
+        """The run of bare text at the end of the open element."""
+        if not here.children or here.children[-1].name != BARE:
+            here.children.append(Node(BARE, here))
+        return here.children[-1]
+
     def add(text: str) -> None:
         if text and not skipping:
-            here.texts.append((block, text))
+            run = bare()
+            run.texts.append((block, text))
             n = len("".join(text.split()))
-            here.chars += n
+            run.chars += n
             if "a" in inline:
-                here.link_chars += n
+                run.link_chars += n
 
     while tag := TOKEN.search(page, at):
         add(page[text_at : tag.start()])
@@ -102,8 +121,8 @@ def parse(page: str) -> Node:
         if name in INLINE:
             if name == "a":
                 inline = [] if closing else ["a"]
-                here.links += not closing
-            here.tags += not closing
+                bare().links += not closing
+            bare().tags += not closing
             continue
         block += 1
         if closing:
@@ -114,9 +133,10 @@ def parse(page: str) -> Node:
                 here, inline = up.parent, []
             continue
         if name in VOID:
-            here.tags += 1
+            bare().tags += 1
             continue
         if _left_out(name, attributes, here):
+            here.children.append(Node(BARE, here))  # what follows is another run
             if not attributes.endswith("/"):
                 skipping.append(name)
                 if name in RAW:
@@ -144,13 +164,18 @@ def _choose(root: Node) -> list[Node]:
     """The elements to keep, from the sums of densities."""
     order = [root]
     for node in order:
+        blocks = any(c.name != BARE for c in node.children)
+        for child in node.children:
+            if child.name == BARE and not (blocks and child.chars):
+                node.take(child)
+        node.children = [c for c in node.children if c.name != BARE or blocks and c.chars]
         order.extend(node.children)
     for node in reversed(order):
         for child in node.children:
             node.chars += child.chars
             node.link_chars += child.link_chars
             node.links += child.links
-            node.tags += child.tags + 1
+            node.tags += child.tags + (child.name != BARE)
     sums = {id(n): sum(c.density() for c in n.children) or n.density() for n in order}
     best = max(order, key=lambda n: sums[id(n)])
     way, up = [best], best.parent

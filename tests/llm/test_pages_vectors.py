@@ -43,6 +43,13 @@ def test_every_page_gives_its_article(tables):
     assert len(rows) == pages.count() and all(r.n_chars == len(r.text) > 0 for r in rows)
 
 
+def test_bare_text_beside_the_chosen_element():
+    # A page made up for this test.
+    lead, rest = "The lead stands bare in the outer element. " * 4 + "<br>" + "It goes on after a break. " * 6, "A paragraph of the article with several words in it. " * 3
+    page = f"<body>Home<div>{lead}<div><p>{rest}</p><p>{rest}</p><p>{rest}</p></div>Print</div></body>"
+    assert extract(page) == " ".join((lead.replace("<br>", "") + rest * 3).split())
+
+
 def test_nearest_vectors_equal_those_of_all_products(spark, tables):
     vectors = tables("embeddings").select("vec_id", "embedding")
     odd = spark.createDataFrame(
