@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from playmart.llm.linear import FtrlSoftmax
 from playmart.llm.sampling import sample_per_class
+from playmart.llm.similarity_join import similar_documents
 from playmart.llm.text import Slice, slices, stem_hashes, word_hashes, words
+from playmart.session import ensure_checkpoint_dir
 
 #: Insults of everyday English.
 INSULTS = (
@@ -31,6 +33,8 @@ INSULTS = (
 STEMS = (4, 5, 6, 7, 8)
 #: Voters made from mined terms, beside the stated list.
 MINED_VOTERS = 7
+#: Different toxic texts that a mined term must occur in at least.
+LEAST_TEXTS = 3
 
 
 def hash_terms(terms: tuple[str, ...]) -> np.ndarray:
@@ -166,10 +170,30 @@ def _present_batches(vocabulary: Vocabulary):
     return run
 
 
+def least_texts(terms: int, toxic_share: float) -> int:
+    """In how many texts, all of them toxic, a term must occur so that less than one of ``terms`` does by chance.
+
+    It hangs on the sample's mix of labels and hardly on its size, so more texts help rare languages.
+    """
+    if not 0 < toxic_share < 1 or not terms:
+        return LEAST_TEXTS
+    return max(LEAST_TEXTS, int(np.log(terms) / -np.log(toxic_share)) + 1)
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of one text for each label in each group of near copies."""
+    ensure_checkpoint_dir(sample.sparkSession)
+    sample = sample.select("doc_id", "text", "toxic").checkpoint()
+    groups = similar_documents(sample).select("doc_id", "component_id").distinct()
+    first = sample.join(groups, "doc_id").groupBy("component_id", "toxic").agg(F.min(F.struct("doc_id", "text"))["text"].alias("text"))
+    return first.select("text", "toxic")
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 2500, terms: int = 400, epochs: int = 5) -> ToxicityModel:
     """Fit a model on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    Terms are mined from at most about 4 * ``per_label`` texts of each label, and the
+    Terms are mined from at most about 4 * ``per_label`` texts of each label, where near
+    copies count as one text, so that a term of a rare language needs no more texts than others.  The
     classifier learns from ``per_label`` texts with votes and as many without.  Votes are counted over all of
     ``docs``.  Without labelled rows the stated list alone votes.
     """
@@ -177,12 +201,15 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 25
     labelled = labels.select("doc_id", "toxic").where("toxic is not null").join(texts.select("doc_id"), "doc_id", "left_semi")
     sample = F.broadcast(sample_per_class(labelled, "toxic", per_label))
     wide = sample_per_class(labelled, "toxic", 4 * per_label)
-    # Terms of one group of copies stay below a fiftieth of the toxic texts.
-    least = max(3, wide.where("toxic = 1").count() // 50)
+    different = _without_copies(texts.join(F.broadcast(wide), "doc_id")).checkpoint()
+    counted = (
+        different.mapInArrow(_term_batches, "term long, bad long, good long")
+        .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).where(F.col("bad") + F.col("good") >= LEAST_TEXTS).checkpoint()
+    )
+    least = least_texts(counted.count(), different.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0)
     mined = (
-        texts.join(F.broadcast(wide), "doc_id").select("text", "toxic").mapInArrow(_term_batches, "term long, bad long, good long")
-        .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-        .where((F.col("bad") >= least) & (F.col("good") * 20 <= F.col("bad"))).orderBy(F.desc(F.col("bad") - 5 * F.col("good")), "term").limit(terms).collect()
+        counted.where((F.col("bad") >= least) & (F.col("good") * 20 <= F.col("bad")))
+        .orderBy(F.desc(F.col("bad") - 5 * F.col("good")), "term").limit(terms).collect()
     )
     stated = hash_terms(INSULTS)
     found = np.array([r.term for r in mined], np.int64).astype(np.uint64)

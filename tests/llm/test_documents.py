@@ -201,6 +201,8 @@ def test_toxicity_of_unseen_documents(spark, data_dir, odd_documents):
     scored = docs.select("doc_id", toxicity(docs["text"], model).alias("score")).join(labels.where(held_out()), "doc_id")
     flagged = {r.toxic: r.share for r in scored.groupBy("toxic").agg(F.avg((F.col("score") >= 0.5).cast("int")).alias("share")).collect()}
     assert flagged[1] > 0.8 and flagged[0] < 0.02
+    spanish = scored.where("toxic = 1").join(docs.where("lang = 'es'").select("doc_id"), "doc_id").agg(F.avg((F.col("score") >= 0.5).cast("int"))).first()[0]
+    assert spanish > 0.5  # few of the labelled toxic texts are Spanish
     assert all(0 <= r[0] < 0.5 for r in odd_documents.select(toxicity(odd_documents["text"], model)).collect())
     train_toxicity_model(odd_documents.limit(0), labels.limit(0))
 
