@@ -51,9 +51,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its place in training sequences."""
+    """Give every document its token ids and its place in training sequences."""
     share_package(spark)
-    return pack_documents(docs, default_vocabulary())
+    return pack_documents(docs, default_vocabulary(), with_ids=True)
 
 
 STAGES = [

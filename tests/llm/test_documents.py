@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playmart.llm.language import identify_language, train_language_model
 from playmart.llm.mixture import mix_sources, mixed_documents, source_targets
 from playmart.llm.packing import best_fit, pack_documents
@@ -134,6 +135,11 @@ def test_packed_pieces_rebuild_every_document(tables, odd_documents):
             assert [o for o, _ in own] == np.cumsum([0, *(n for _, n in own[:-1])]).tolist() and sum(n for _, n in own) <= 2048
 
 
+def test_packed_corpus_holds_token_ids(spark, odd_documents):
+    rows = corpus_pipeline.pack(spark, odd_documents.where("doc_id = 8"), "").collect()
+    assert [bytes(r.ids) for r in rows] == [load_encoder(default_vocabulary()).encode("a") + bytes(4)]
+
+
 def test_best_fit_keeps_few_sequences_open():
     sequences, offsets = best_fit([6, 5, 4, 5, 9, 1], 10, most_open=2)
     assert sequences == [0, 1, 0, 1, 2, 2] and offsets == [0, 0, 6, 5, 0, 9]
