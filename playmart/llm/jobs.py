@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.language import identify_language, train_language_model
+from playmart.llm.length_buckets import cut_to_buckets
 from playmart.llm.main_text import extract_main_text
 from playmart.llm.mixture import mix_sources
 from playmart.llm.packing import pack_documents
@@ -93,3 +94,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document in training sequences of 2048 tokens."""
     share_package(spark)
     return pack_documents(read_table(spark, root, "documents"), default_vocabulary())
+
+
+def bucketed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as sequences of power-of-two lengths up to 1024 tokens."""
+    share_package(spark)
+    return cut_to_buckets(read_table(spark, root, "documents"), default_vocabulary())

@@ -17,6 +17,8 @@ import numpy as np
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens that stand for themselves, with the ids that the rank files leave free for them.
+SPECIAL = {"<|endoftext|>": 50256}
 #: Pieces that a process keeps (beyond them it starts anew), and the length of the longest.
 KEPT_PIECES = 1_000_000
 LONGEST_KEPT = 14
@@ -42,16 +44,28 @@ class _Pieces(dict):
 
 
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids; special tokens' strings are ordinary text."""
+    """Encodes texts to little-endian 32-bit ids.
 
-    def __init__(self, ranks: dict[bytes, int]):
+    The strings of ``special`` tokens get their one id wherever they stand in a
+    text, and the text on either side is encoded by itself.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
         self._plain = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._pieces = _Pieces(self._plain, " ")
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, i in ranks.items():
-            self.widths[i] = len(token)
+        self._special = {token: _packed([i]) for token, i in special.items()}
+        self._cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        widths = [(i, len(token)) for token, i in ranks.items()] + [(i, len(token.encode())) for token, i in special.items()]
+        self.widths = np.zeros(max(widths)[0] + 1, np.int64)
+        for i, width in widths:
+            self.widths[i] = width
 
     def encode(self, text: str) -> bytes:
+        if not any(token in text for token in self._special):
+            return self._encode(text)
+        return b"".join(self._special.get(part) or self._encode(part) for part in self._cut.split(text) if part)
+
+    def _encode(self, text: str) -> bytes:
         if _UNSPLIT.search(text):
             return _packed(self._plain(text))
         if len(self._pieces) > KEPT_PIECES:
@@ -64,7 +78,7 @@ class Encoder:
 def load_encoder(path: str) -> Encoder:
     """The encoder of a rank file: a base64 token and its id on each line."""
     with open(path, "rb") as lines:
-        return Encoder({base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)})
+        return Encoder({base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}, SPECIAL)
 
 
 def default_vocabulary() -> str:

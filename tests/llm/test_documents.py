@@ -148,9 +148,8 @@ def test_best_fit_keeps_few_sequences_open():
 def test_encoder_equals_the_reference_tokenizer(tables):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
-    plain.encode_special_tokens = True
     encoder = load_encoder(default_vocabulary())
-    odd = ["", " ", "a  b", "a \n b", " x ", "a\n\n b  ", "\u00a0 \u00a0x", "it's <|endoftext|>", "a \t\n  "]
+    odd = ["", " ", "a  b", "a \n b", " x ", "a\n\n b  ", "\u00a0 \u00a0x", "it's <|endoftext|>", "a  <|endoftext|><|endoftext|> b<|endoftext|", "a \t\n  "]
     for text in [r.text for r in tables("documents").limit(40).collect() if r.text] + odd:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
