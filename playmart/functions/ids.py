@@ -1,5 +1,10 @@
 """Row ids: consecutive in a given order, or merely unique.
 
+``line_id`` numbers rows that carry their file and line.  Rows are counted per
+file and range of lines, a running sum of the counts gives each range its first id,
+and rows are numbered inside their range.  Nothing is sampled, sorted as a whole or
+written, and the rows to count need no more than their file and line.
+
 ``sequential_id`` numbers rows 1, 2, 3 ... in a sort order without putting all
 rows through one task (a global ``row_number`` would):
 
@@ -39,14 +44,23 @@ def sequential_id(
     result is used more than once.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = df.withColumn("_sq_tie", F.monotonically_increasing_id())
     ranged = tagged.repartitionByRange(n, *keys, F.col("_sq_tie")).sortWithinPartitions(
         *keys, F.col("_sq_tie")
     )
-    staged = ranged.select(
+    return dense_id(ranged, id_col, start).drop("_sq_tie")
+
+
+def dense_id(df: DataFrame, id_col: str, start: int = 1) -> DataFrame:
+    """Add ``id_col`` numbering rows ``start, start+1, ...`` in the order in which they lie.
+
+    Rows are not moved; each partition is numbered by itself and then shifted by
+    the count of rows before it.  The output is backed by a checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    staged = df.select(
         "*",
         F.spark_partition_id().alias("_sq_part"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)).alias("_sq_pos"),
@@ -60,7 +74,34 @@ def sequential_id(
     numbered = staged.join(F.broadcast(offsets), "_sq_part").withColumn(
         id_col, (F.lit(start) + F.col("_sq_off") + F.col("_sq_pos")).cast("long")
     )
-    return numbered.drop("_sq_tie", "_sq_part", "_sq_pos", "_sq_off")
+    return numbered.drop("_sq_part", "_sq_pos", "_sq_off")
+
+
+#: Lines of a file that are numbered together.
+LINES_PER_RANGE = 1 << 16
+
+
+def line_id(df: DataFrame, file: str, line: str, id_col: str, start: int = 1, range_lines: int = LINES_PER_RANGE) -> DataFrame:
+    """Add ``id_col`` numbering rows ``start, start+1, ...`` by ``file``, then ``line`` (a whole number).
+
+    Neither may be null.  Rows that repeat a line get consecutive ids in an
+    unspecified order.
+    """
+    ranged = df.withColumn("_range", F.floor(F.col(line) / range_lines))
+    counts = ranged.groupBy(file, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(file).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    files = counts.groupBy(file).agg(F.sum("_n").alias("_n"))
+    before = Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)  # a row per file
+    files = files.select(F.col(file).alias("_file"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    firsts = (
+        counts.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .join(files, F.col(file) == F.col("_file"))
+        .select("_file", F.col("_range").alias("_of_range"), (F.col("_before") + F.col("_earlier")).alias("_first"))
+    )
+    place = F.row_number().over(Window.partitionBy(file, "_range").orderBy(line))
+    numbered = ranged.withColumn("_place", place).join(firsts, (F.col(file) == F.col("_file")) & (F.col("_range") == F.col("_of_range")))
+    numbered = numbered.withColumn(id_col, (F.lit(start - 1) + F.col("_first") + F.col("_place")).cast("long"))
+    return numbered.drop("_range", "_place", "_file", "_of_range", "_first")
 
 
 def unique_id(df: DataFrame, id_col: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators import checks
 from playmart.plans import warehouse as wh
-from playmart.session import new_work_dir
+from playmart.session import ensure_checkpoint_dir, new_work_dir
 from playmart.sinks import files
 from playmart.sources import json_lines, tables
 
@@ -79,6 +79,8 @@ def warehouse_artist_key_check(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_column_checks(spark: SparkSession, root: str) -> DataFrame:
     """Breach counts of the NOT NULL and width rules on staging and star tables."""
     events, songs = _staged(spark, root)
+    ensure_checkpoint_dir(spark)
+    events = events.checkpoint()  # seven tables are checked, and lines are costly to parse
     frames = {"staging_events": events, "staging_songs": songs, **wh.star(events, songs)}
     return wh.column_checks(frames)
 
@@ -88,3 +90,11 @@ def warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
     return wh.load(
         spark, NAMESPACE, tables.raw_log_lines(spark, root), tables.song_catalog(spark, root)
     )
+
+
+def warehouse_constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse, which a number with too many digits stops, and count the rows
+    that break its declared keys and references."""
+    catalog = tables.song_catalog(spark, root)
+    wh.load(spark, NAMESPACE, tables.raw_log_lines(spark, root), catalog)
+    return wh.constraint_report(spark, NAMESPACE, catalog)

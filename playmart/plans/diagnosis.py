@@ -15,7 +15,7 @@ def late_event_report(log: DataFrame) -> DataFrame:
 
     The log day is the date in the file's name; a line delivered twice counts once.
     """
-    log_day = F.to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
+    log_day = F.try_to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
     lines = log.select(*filters.LOG_ORDER, log_day.alias("log_day"), F.datediff(log_day, F.to_date(tf.utc_timestamp("ts"))).alias("days_late"))
     return lines.where("days_late > 0").distinct().groupBy("log_day", "days_late").agg(F.count(F.lit(1)).alias("events"))
 

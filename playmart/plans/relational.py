@@ -8,7 +8,6 @@ parts of the unrounded instant, weekday Monday '0'.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +15,10 @@ from playmart import schemas
 from playmart.functions import casts, ids
 from playmart.functions import time as tf
 from playmart.operators import checks, filters, joins, keys
+from playmart.session import ensure_checkpoint_dir
 from playmart.sinks import catalog as tables_sink
 from playmart.sinks import files
+from playmart.sources import files as file_scans
 
 
 def songs(catalog: DataFrame) -> DataFrame:
@@ -88,14 +89,18 @@ def songplays(log: DataFrame, catalog: DataFrame, first_id: int = 1) -> DataFram
     Plays are matched against the loaded dimensions, so a song counts under
     its first record and an artist under its first-seen name.
     """
-    matched = joins.lookup_songs(fact_inputs(filters.plays(log)), songs(catalog), artists(catalog))
-    numbered = ids.sequential_id(matched, filters.LOG_ORDER, "songplay_id", start=first_id)
-    return shape_songplays(numbered)
+    return match_songplays(log, songs(catalog), artists(catalog), first_id)
+
+
+def match_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame, first_id: int = 1) -> DataFrame:
+    """The facts of ``songplays`` from dimensions that are already there.  Plays get
+    their numbers before the song lookup, which then runs once."""
+    numbered = ids.line_id(fact_inputs(filters.plays(log)), *filters.LOG_ORDER, "songplay_id", start=first_id)
+    return shape_songplays(joins.lookup_songs(numbered, songs, artists))
 
 
 def fact_inputs(plays: DataFrame) -> DataFrame:
-    """Only the play columns a fact needs (plus the lookup keys and arrival
-    order), so the checkpoint behind the ids holds no more than that."""
+    """Only the play columns a fact needs, the lookup keys and the arrival order."""
     return plays.select(
         *filters.LOG_ORDER, "song", "artist", "length", "ts", "userId", "level", "sessionId",
         "location", "userAgent",
@@ -144,17 +149,6 @@ TABLES = {
 }
 
 
-def star(catalog: DataFrame, log: DataFrame) -> dict[str, DataFrame]:
-    """The five star tables as DataFrames; the fact table is checkpointed."""
-    return {
-        "users": users(log),
-        "songs": songs(catalog),
-        "artists": artists(catalog),
-        "time": time(log),
-        "songplay": songplays(log, catalog),
-    }
-
-
 def star_violations(frames: dict[str, DataFrame]) -> DataFrame:
     """Every key and reference breach of the star tables, as (rule, value) rows."""
     parts = []
@@ -184,25 +178,60 @@ def check_star(frames: dict[str, DataFrame]) -> None:
 
 
 def load(spark: SparkSession, db: str, catalog: DataFrame, log: DataFrame) -> DataFrame:
-    """Check keys and references, then reset the five tables and write them.
+    """Write the five tables beside those in use, check keys and references, then switch.
 
-    A breach stops the load while the tables of the load before still stand.
+    Each table is computed once: facts look their songs up in the dimensions as
+    written, and the checks read what was written.  A load that fails or breaks off
+    leaves the tables of the load before with all their rows.
 
-    Returns (table_name, row_count) read from the written tables.
+    Returns (table_name, row_count) read from the new tables.
     """
-    frames = star(catalog, log)
-    dims = [frames[t].persist(StorageLevel.MEMORY_AND_DISK) for t in ("users", "songs", "artists")]
-    try:
-        check_star(frames)
-        tables_sink.reset_tables(spark, db, TABLES)
-        for name in TABLES:
-            tables_sink.append(frames[name], db, name)
-    finally:
-        for d in dims:
-            d.unpersist()
+    new = tables_sink.NewTables(spark, db, TABLES)
+    frames = {"users": new.fill("users", users(log)), "artists": new.fill("artists", artists(catalog)), "songs": new.fill("songs", songs(catalog))}
+    frames["time"] = new.fill("time", time(log))
+    frames["songplay"] = new.fill("songplay", match_songplays(log, frames["songs"], frames["artists"]))
+    check_star(frames)
+    new.switch()
     return tables_sink.table_counts(spark, db, list(TABLES))
 
 
+def load_from_files(spark: SparkSession, db: str, catalog_root: str, log_root: str) -> DataFrame:
+    """Load the star from the ``.json`` files at any depth under two folders.
+
+    Catalog files hold one record each, log files one event a line.  Arrival order
+    is the path of a file, then the line.  The log is read into the shared folder
+    first, so a line that is not one JSON object stops the job, naming file and line,
+    before any table is written.  Returns the fact table.
+    """
+    ensure_checkpoint_dir(spark)
+    log = file_scans.scan_json_lines(spark, log_root).checkpoint()
+    load(spark, db, file_scans.scan_json_documents(spark, catalog_root), log)
+    return spark.table(f"`{db}`.`songplay`")
+
+
+def reload_with_changes(spark: SparkSession, db: str, catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """Reload the star while the users table in use can still be read, and compare the two.
+
+    Returns one row per user whose row differs: ``user_id``, ``change`` ('added',
+    'removed' or 'changed'), and every other column as it was (``old_``) and is (``new_``).
+    """
+
+    def users_now(prefix: str) -> DataFrame:
+        files_now = spark.read.schema(schemas.REL_USERS).parquet(tables_sink.table_location(spark, db, "users"))
+        return files_now.select(*[F.col(c).alias(f"{prefix}{c}") for c in schemas.REL_USERS.fieldNames()])
+
+    old = users_now("old_")
+    load(spark, db, catalog, log)
+    new = users_now("new_")
+    columns = [c for c in schemas.REL_USERS.fieldNames() if c != "user_id"]
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    change = F.when(F.col("old_user_id").isNull(), "added").when(F.col("new_user_id").isNull(), "removed").when(~same, "changed")
+    both = old.join(new, F.col("old_user_id") == F.col("new_user_id"), "full").withColumn("change", change).where("change is not null")
+    return both.select(F.coalesce("old_user_id", "new_user_id").alias("user_id"), "change", *[f"{side}_{c}" for side in ("old", "new") for c in columns])
+
+
 def rerun_append(
     stored_users: DataFrame, stored_facts: DataFrame, catalog: DataFrame, log: DataFrame, out_root: str
 ) -> DataFrame:

@@ -4,21 +4,21 @@ Raw log lines are staged with a generated id (lines that are not JSON objects
 are set aside), the catalog is staged by column name, and each star table is a
 ``DISTINCT`` over staging.  Keys are not enforced: a user repeats when a
 level or name changes, an artist when its attributes vary.  Column rules
-(not null, byte widths) are counted and stop a load before the star tables
-are written; repeated keys are only reported.
+(not null, byte widths, digits) are counted and stop a load before its tables
+come into use; repeated keys and missing parents are only reported.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions import time as tf
 from playmart.operators import checks, joins
 from playmart.operators.checks import ColumnRule
-from playmart.session import ensure_checkpoint_dir
 from playmart.sinks import catalog as tables_sink
 from playmart.sources import json_lines
 
@@ -79,9 +79,29 @@ COLUMN_RULES = {
 }
 
 
-def staging_events(raw_lines: DataFrame) -> DataFrame:
-    """Typed events of every line that is one JSON object, with a unique id."""
-    return json_lines.staging_events(raw_lines)
+# Digits that the number columns hold before the decimal point.
+DIGIT_RULES = {
+    "staging_events": [ColumnRule("status", "digits", 3)],
+    "staging_songs": [ColumnRule("year", "digits", 4)],
+    "songs": [ColumnRule("year", "digits", 4)],
+    "time": [*[ColumnRule(c, "digits", 2) for c in ("hour", "day", "week", "month")], ColumnRule("year", "digits", 4)],
+}
+
+# Declared keys, and references as (table, column, parent table), none of them enforced.
+KEYS = {
+    "staging_events": "id", "staging_songs": "song_id", "songplay": "songplay_id",
+    "users": "user_id", "songs": "song_id", "artists": "artist_id",
+}
+REFERENCES = (("songplay", "user_id", "users"), ("songplay", "song_id", "songs"), ("songplay", "artist_id", "artists"))
+
+
+def staging_events(raw_lines: DataFrame, paths: Sequence[json_lines.Path] | None = None) -> DataFrame:
+    """Typed events of every line that is one JSON object, with a unique id.
+
+    Producers that name or nest the fields differently are read by ``paths``, one
+    per staging column after the id.
+    """
+    return json_lines.staging_events(raw_lines, paths)
 
 
 def staging_songs(catalog: DataFrame) -> DataFrame:
@@ -149,26 +169,30 @@ def artists(staged_songs: DataFrame) -> DataFrame:
     )
 
 
-def time(events: DataFrame) -> DataFrame:
-    """One row per distinct event instant of any page, weekday Sunday '0'."""
+def time_parts(events: DataFrame) -> DataFrame:
+    """One row per distinct event instant of any page, with its parts as whole numbers."""
     t = F.col("start_time")
-    dec2, dec4 = "decimal(2,0)", "decimal(4,0)"
     return (
         events.filter(F.col("ts").isNotNull())
         .select(F.col("ts").alias("start_time"))
         .distinct()
         .select(
             "start_time",
-            tf.hour(t).cast(dec2).alias("hour"),
-            tf.day(t).cast(dec2).alias("day"),
-            tf.iso_week(t).cast(dec2).alias("week"),
-            tf.month(t).cast(dec2).alias("month"),
-            tf.calendar_year(t).cast(dec4).alias("year"),
+            tf.hour(t).alias("hour"),
+            tf.day(t).alias("day"),
+            tf.iso_week(t).alias("week"),
+            tf.month(t).alias("month"),
+            tf.calendar_year(t).alias("year"),
             tf.weekday_sunday0(t).alias("weekday"),
         )
     )
 
 
+def time(events: DataFrame) -> DataFrame:
+    """One row per distinct event instant of any page, weekday Sunday '0'."""
+    return time_parts(events).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.WH_TIME.fields])
+
+
 def star(events: DataFrame, staged_songs: DataFrame) -> dict[str, DataFrame]:
     """The five star tables from the two staging tables."""
     return {
@@ -202,69 +226,84 @@ def key_reports(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
 KEY_REPORT = schemas.struct(("table_name", schemas.S), ("key_value", schemas.S), ("occurrences", schemas.L))
 
 
-def write_key_report(spark: SparkSession, db: str, frames: dict[str, DataFrame]) -> None:
-    """Record repeated or null user and artist ids in ``<db>.key_report``; the
-    load goes on, as the warehouse does not enforce these keys."""
+def key_report(frames: dict[str, DataFrame]) -> DataFrame:
+    """Repeated or null user and artist ids in one table; the load goes on, as the
+    warehouse does not enforce these keys."""
     reports = key_reports(frames)
-    rows = None
-    for table, key in (("users", "user_id"), ("artists", "artist_id")):
-        part = reports[table].select(
-            F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"), "occurrences"
-        )
-        rows = part if rows is None else rows.unionByName(part)
-    tables_sink.drop_table(spark, db, "key_report")
-    tables_sink.create_table(spark, db, "key_report", KEY_REPORT)
-    tables_sink.append(rows, db, "key_report")
+    users, artists = (
+        reports[table].select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"), "occurrences")
+        for table, key in (("users", "user_id"), ("artists", "artist_id"))
+    )
+    return users.unionByName(artists)
+
+
+def digit_checks(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Breach counts of the digit rules, on values as they are before the columns' types cut them."""
+    staged = catalog.select(*schemas.STAGING_SONGS.fieldNames())
+    frames = {"staging_events": events, "staging_songs": staged, "songs": songs(staged), "time": time_parts(events)}
+    out = None
+    for table, rules in DIGIT_RULES.items():
+        counted = checks.check_columns(frames[table], table, rules)
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
+def constraint_report(spark: SparkSession, db: str, catalog: DataFrame) -> DataFrame:
+    """Rows of the loaded tables that break a declared key, reference or digit limit.
+
+    One row per constraint, zero counts included: ``table_name``, ``column_name``,
+    ``rule`` and ``breaches``.  All rows of a repeated key count.
+    """
+    frames = {name: spark.table(f"`{db}`.`{name}`") for name in TABLES}
+
+    def counted(rows: DataFrame, breaches: Column, table: str, column: str, rule: str) -> DataFrame:
+        return rows.agg(F.coalesce(breaches, F.lit(0)).alias("breaches")).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "breaches")
+
+    out = digit_checks(frames["staging_events"], catalog).select("table_name", "column_name", "rule", "breaches")
+    for table, key in KEYS.items():
+        out = out.unionByName(counted(checks.check_primary_key(frames[table], key), F.sum("occurrences"), table, key, "primary_key"))
+    for table, key, parent in REFERENCES:
+        orphans = checks.check_foreign_key(frames[table], frames[parent], key)
+        out = out.unionByName(counted(orphans, F.count(F.lit(1)), table, key, "foreign_key"))
+    return out
 
 
 def load(spark: SparkSession, db: str, raw_lines: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:
-    """Check, then reset the seven tables, stage, and fill the star tables.
+    """Stage lines and catalog, build the star from what was staged, check, then switch to the new tables.
 
-    Lines that are not JSON objects go to ``<db>.quarantine``; with
-    ``strict`` any such line stops the load.  A NOT NULL or width breach stops
-    it too.  A stopped load leaves the tables of the load before as they are.  Returns (table_name, row_count).
+    Lines that are not JSON objects go to ``<db>.quarantine``; with ``strict`` any
+    such line stops the load.  So does a column that breaks its NOT NULL, width or
+    digit rule.  Repeated or null keys are recorded in ``<db>.key_report``.  All
+    tables are written beside those in use, so a load that fails or breaks off leaves
+    the tables of the load before.  Returns (table_name, row_count).
     """
     bad = json_lines.quarantine(raw_lines)
     if strict:
         json_lines.require_clean(bad)
-    ensure_checkpoint_dir(spark)
-    events, staged_songs = staging_events(raw_lines).checkpoint(), staging_songs(catalog)
-    check_columns({"staging_events": events, "staging_songs": staged_songs, **star(events, staged_songs)})
-    tables_sink.reset_tables(spark, db, TABLES)
-    tables_sink.drop_table(spark, db, "quarantine")
-    tables_sink.create_table(spark, db, "quarantine", schemas.RAW_LINES)
-    tables_sink.append(bad, db, "quarantine")
-    tables_sink.append(events, db, "staging_events")
-    tables_sink.append(staged_songs, db, "staging_songs")
-    return fill_star(spark, db)
-
-
-def check_columns(frames: dict[str, DataFrame]) -> None:
-    """Stop when a column holds a null or a value that its rule forbids."""
-    checks.raise_if_any(column_checks(frames).filter(F.col("breaches") > 0), "warehouse column rule broken")
-
-
-def fill_star(spark: SparkSession, db: str) -> DataFrame:
-    """Build the star tables from stored staging tables that passed the checks, and insert."""
-    events = spark.table(f"`{db}`.`staging_events`")
-    staged_songs = spark.table(f"`{db}`.`staging_songs`")
-    frames = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in star(events, staged_songs).items()}
-    try:
-        for name in STAR_TABLES:
-            tables_sink.append(frames[name], db, name)
-        write_key_report(spark, db, frames)
-    finally:
-        for df in frames.values():
-            df.unpersist()
+    new = tables_sink.NewTables(spark, db, {**TABLES, "quarantine": schemas.RAW_LINES, "key_report": KEY_REPORT})
+    new.fill("quarantine", bad)
+    events = new.fill("staging_events", staging_events(raw_lines))
+    stop_on_breach(digit_checks(events, catalog))
+    fill_star(new, events, new.fill("staging_songs", staging_songs(catalog)))
+    new.switch()
     return tables_sink.table_counts(spark, db, list(TABLES))
 
 
+def stop_on_breach(counts: DataFrame) -> None:
+    """Stop when a column holds a value that its rule forbids."""
+    checks.raise_if_any(counts.filter(F.col("breaches") > 0), "warehouse column rule broken")
+
+
+def fill_star(new: tables_sink.NewTables, events: DataFrame, staged_songs: DataFrame) -> None:
+    """Write the star tables and the key report from stored staging tables; the rules are checked on what was written."""
+    frames = {name: new.fill(name, df) for name, df in star(events, staged_songs).items()}
+    stop_on_breach(column_checks({"staging_events": events, "staging_songs": staged_songs, **frames}))
+    new.fill("key_report", key_report(frames))
+
+
 def rebuild_from_staging(spark: SparkSession, db: str) -> DataFrame:
-    """Check the kept staging tables, then drop, recreate and refill the five star tables from them."""
-    events, staged_songs = spark.table(f"`{db}`.`staging_events`"), spark.table(f"`{db}`.`staging_songs`")
-    check_columns({"staging_events": events, "staging_songs": staged_songs, **star(events, staged_songs)})
-    for name in STAR_TABLES:
-        tables_sink.drop_table(spark, db, name)
-    for name in STAR_TABLES:
-        tables_sink.create_table(spark, db, name, TABLES[name])
-    return fill_star(spark, db).filter(F.col("table_name").isin(*STAR_TABLES))
+    """Build the five star tables anew from the kept staging tables and switch to them when they pass the checks."""
+    new = tables_sink.NewTables(spark, db, {**{name: TABLES[name] for name in STAR_TABLES}, "key_report": KEY_REPORT})
+    fill_star(new, spark.table(f"`{db}`.`staging_events`"), spark.table(f"`{db}`.`staging_songs`"))
+    new.switch()
+    return tables_sink.table_counts(spark, db, list(STAR_TABLES))

@@ -74,10 +74,12 @@ def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv_quoted`` back as text; empty fields stay ''."""
+    """Read CSV written by ``write_csv_quoted`` back as text; empty fields stay '' and
+    line breaks inside quotes stay in their field."""
     df = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

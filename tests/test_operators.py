@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from playmart.functions import casts, ids
 from playmart.functions import time as tf
 from playmart.operators import checks, joins, keys
+from playmart.plans import relational
+from playmart.sources import tables
 
 
 def test_time_forms_match_the_three_conventions(spark):
@@ -124,3 +126,15 @@ def test_checks_report_repeats_nulls_orphans_and_widths(spark):
     rules = [checks.ColumnRule("k", "not_null"), checks.ColumnRule("name", "max_bytes", 25)]
     got = {(r.column_name, r.rule): r.breaches for r in checks.check_columns(df, "t", rules).collect()}
     assert got == {("k", "not_null"): 1, ("name", "max_bytes"): 1}
+
+
+def test_line_ids_are_consecutive_in_file_order(spark):
+    lines = [(f, n) for f, step in (("b", 1), ("a", 7), ("c", 1000)) for n in range(-3, 60) for _ in range(1 + (n % 5 == 0)) for n in (n * step,)]
+    rows = ids.line_id(spark.createDataFrame(lines, "f string, n long").repartition(5), "f", "n", "i", start=10, range_lines=16).collect()
+    assert [r.i for r in sorted(rows, key=lambda r: r.i)] == list(range(10, 10 + len(lines)))
+    assert [(r.f, r.n) for r in sorted(rows, key=lambda r: r.i)] == sorted(lines)
+
+
+def test_facts_look_their_songs_up_once(spark, sf_small):
+    plan = relational.songplays(tables.play_log(spark, sf_small), tables.song_catalog(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 1

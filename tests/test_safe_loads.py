@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.operators.approx import approx_distinct
 from playmart.plans import relational, warehouse
+from playmart.sinks.catalog import NewTables
 from playmart.sources import tables
 
 
@@ -35,6 +36,72 @@ def test_failed_strict_warehouse_load_keeps_the_tables(spark, sf_small):
     assert counts(spark, "safe_warehouse", warehouse.TABLES) == before and before["staging_events"] > 0
 
 
+def test_a_load_that_breaks_off_keeps_every_table(spark, sf_small, monkeypatch):
+    catalog, log = tables.song_catalog(spark, sf_small), tables.play_log(spark, sf_small)
+    relational.load(spark, "broken_load", catalog.limit(50), log.limit(200))
+    before = {n: sorted(map(str, spark.table(f"broken_load.{n}").collect())) for n in relational.TABLES}
+    fill, filled = NewTables.fill, []
+
+    def fail_at_third(self, table, df):
+        filled.append(table)
+        if len(filled) == 3:
+            raise RuntimeError("stopped for the test")
+        return fill(self, table, df)
+
+    monkeypatch.setattr(NewTables, "fill", fail_at_third)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        relational.load(spark, "broken_load", catalog, log)
+    assert {n: sorted(map(str, spark.table(f"broken_load.{n}").collect())) for n in relational.TABLES} == before
+    monkeypatch.undo()
+    assert {r.table_name: r.row_count for r in relational.load(spark, "broken_load", catalog, log).collect()} == counts(spark, "broken_load", relational.TABLES)
+
+
+def test_a_switch_that_fails_is_undone(spark):
+    one, two = spark.range(3).toDF("a"), spark.range(5).selectExpr("cast(id as string) as a")
+    first = NewTables(spark, "undone", {"x": one.schema, "y": one.schema})
+    with pytest.raises(ValueError, match="not filled: x, y"):
+        first.switch()
+    for name in ("x", "y"):
+        first.fill(name, one)
+    first.switch()
+    second = NewTables(spark, "undone", {"x": one.schema, "new": one.schema, "y": two.schema})
+    for name in second.tables:
+        second.fill(name, two)
+    second.locations["y"] = "nowhere://at/all"
+    with pytest.raises(Exception):
+        second.switch()
+    assert counts(spark, "undone", ["x", "y"]) == {"x": 3, "y": 3} and not spark.catalog.tableExists("undone.new")
+    second.fill("y", two)
+    second.switch()
+    assert counts(spark, "undone", ["x", "new", "y"]) == {"x": 5, "new": 5, "y": 5} and spark.table("undone.y").dtypes == two.dtypes
+
+
+def test_too_many_digits_stop_a_load(spark, sf_small):
+    catalog, lines = tables.song_catalog(spark, sf_small).limit(50), tables.raw_log_lines(spark, sf_small)
+    warehouse.load(spark, "digits", lines, catalog)
+    before = counts(spark, "digits", warehouse.TABLES)
+    with pytest.raises(Exception, match="'column_name': 'year', 'rule': 'digits'"):
+        warehouse.load(spark, "digits", lines, catalog.withColumn("year", F.lit(10_000).cast("long")))
+    assert counts(spark, "digits", warehouse.TABLES) == before
+    report = {(r.table_name, r.column_name, r.rule): r.breaches for r in warehouse.constraint_report(spark, "digits", catalog.withColumn("year", F.lit(-12345))).collect()}
+    assert report["staging_songs", "year", "digits"] == 50 and report["time", "hour", "digits"] == 0 and len(report) == 17
+
+
+def test_reload_reports_changed_users(spark, sf_small):
+    catalog, log = tables.song_catalog(spark, sf_small), tables.play_log(spark, sf_small)
+    relational.load(spark, "reloaded", catalog, log)
+    users = spark.table("reloaded.users")
+    gone, changed, new = (r.user_id for r in users.orderBy("user_id").limit(3).collect())
+    old = users.where(F.col("user_id") != new).withColumn("gender", F.when(F.col("user_id") != changed, F.col("gender")))
+    swap = NewTables(spark, "reloaded", {"users": users.schema})
+    swap.fill("users", old)
+    swap.switch()
+    got = {r.user_id: r for r in relational.reload_with_changes(spark, "reloaded", catalog, log.where(F.col("userId") != str(gone))).collect()}
+    assert {i: r.change for i, r in got.items()} == {gone: "removed", changed: "changed", new: "added"}
+    assert got[changed].old_gender is None and got[changed].new_gender is not None and got[gone].new_level is None
+    assert relational.reload_with_changes(spark, "reloaded", catalog, log.where(F.col("userId") != str(gone))).count() == 0
+
+
 def test_small_groups_are_estimated_nearly_exactly(spark):
     rows = spark.range(5000).select((F.col("id")).alias("title"), F.explode(F.sequence(F.lit(1), 2 + F.col("id") % 9)).alias("n"))
     people = rows.select("title", F.concat_ws("-", "title", "n").alias("user")).union(spark.createDataFrame([(9999, None)], "title long, user string"))

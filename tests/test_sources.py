@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from playmart import schemas
 from playmart.sinks import files as sinks
 from playmart.sources import files, json_lines, tables
@@ -94,8 +96,6 @@ def test_raw_lines_are_parsed_once(spark, sf_small):
 
 
 def test_json_lines_are_numbered_and_a_bad_line_aborts(spark):
-    import pytest
-
     root = _folder()
     os.makedirs(os.path.join(root, "log_data", "2025", "12"))
     good = os.path.join(root, "log_data", "2025", "12", "2025-12-01-events.json")
@@ -108,16 +108,66 @@ def test_json_lines_are_numbered_and_a_bad_line_aborts(spark):
     ]
     with open(os.path.join(root, "log_data", "2025", "12", "2025-12-02-events.json"), "w") as f:
         f.write('{"page": "Home"\n')
-    with pytest.raises(Exception):
-        files.scan_json_lines(spark, root).collect()
+    with pytest.raises(Exception, match="2025-12-02-events.json line 1"):
+        files.scan_json_lines(spark, root).select("src_file").collect()
     inferred = files.scan_json_inferred(spark, good)
     assert dict(inferred.dtypes) == {"page": "string", "ts": "bigint", "userId": "string"}
 
 
 def test_only_lines_of_exactly_one_object_pass(spark):
     # Lines made up for this test; several are deliberately broken.
-    good = ['{"a":1}', '  {"a":{"b":[1,2]}}  ', "{}"]
+    good = ['{"a":1,"a":2}', '{"a":1}', '  {"a":{"b":[1,2]}}  ', "{}"]
     bad = ['{"a":1}{"b":2}', '{"a":1}, {"b":2}', '{"a":1} junk }', "[1]", '"text"', "1", "null", '{"a":1', '{"a":1}]', '{"a":1},"end of line"']
     lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(good + bad + ["", "  "])], "src_file string, line_no long, value string")
     assert {r.value for r in json_lines.quarantine(lines).collect()} == set(bad)
     assert {r.value for r in json_lines.good_lines(lines).collect()} == set(good)
+
+
+def test_lines_of_a_split_file_keep_their_numbers(spark):
+    # Lines made up for this test; blank ones stand before, between and after the events.
+    root = _folder()
+    body = "".join("\n" * (i % 4) + json.dumps({"ts": i, "song": "x" * (i % 50)}) + "\n" for i in range(400)) + "\n \n"
+    expected = {n: json.loads(line)["ts"] for n, line in enumerate(body.split("\n"), 1) if line.strip()}
+    for name in ("a.json", "deep/er/b.json", "deep/c.txt"):
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as f:
+            f.write(body if name.endswith("json") else "{broken")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        scan = files.scan_json_lines(spark, root)
+        rows = scan.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name in ("a.json", "deep/er/b.json"):
+        assert {r.src_line: r.ts for r in rows if r.src_file == name} == expected
+    assert len(rows) == 2 * len(expected) and scan.columns == ["src_file", "src_line", *schemas.EVENT_COLUMNS]
+
+
+def test_events_are_staged_by_paths(spark):
+    # Two producers' layouts of one event, made up for this test.
+    event = {"artist": "A", "userId": "7", "length": 12.5, "ts": 1764631778123, "it's": 3}
+    nested = {"who": {"it's": {"id": "7"}}, "track": ["A", None, 12.5], "at": 1764631778123, "userId": "wrong"}
+    lines = [spark.createDataFrame([("f", 1, json.dumps(v)), ("f", 2, "{cut")], schemas.RAW_LINES) for v in (event, nested)]
+    where = {"artist": ("track", 0), "song": ("track", 1), "length": ("track", 2), "ts": ("at",), "userId": ("who", "it's", "id")}
+    paths = [where.get(name, ("nowhere", 3, name)) for name in schemas.EVENT_COLUMNS]
+    by_name, by_path = json_lines.staging_events(lines[0]).drop("id").collect(), json_lines.staging_events(lines[1], paths).drop("id").collect()
+    assert by_name == by_path and by_path[0].ts.microsecond == 123000 and by_path[0].length == 12.5 and by_path[0].song is None
+    for wrong in (paths[1:], [*paths, ("x",)], []):
+        with pytest.raises(ValueError, match="18 columns"):
+            json_lines.staging_events(lines[1], wrong)
+
+
+def test_learned_types_are_brought_to_those_needed(spark):
+    root = _folder()
+    with open(os.path.join(root, "a.json"), "w") as f:
+        f.write('{"duration": 3, "year": "1999", "song_id": null, "extra": 1}\n{"duration": 4, "year": "2001"}\n')
+    got = files.scan_json_inferred(spark, f"{root}/*.json", schemas.CATALOG_RECORD)
+    assert got.schema == schemas.CATALOG_RECORD and {(r.duration, r.year, r.song_id, r.title) for r in got.collect()} == {(3.0, 1999, None, None), (4.0, 2001, None, None)}
+
+
+def test_quoted_line_breaks_survive_the_extract(spark):
+    path = os.path.join(_folder(), "extract")
+    rows = spark.createDataFrame([("a\nb", 'c"d'), ("", " e ")], "artist string, song string")
+    sinks.write_csv_quoted(rows, path)
+    assert sorted(sinks.read_csv_text(spark, path, rows.schema).collect()) == sorted(rows.collect())
