@@ -160,7 +160,9 @@ def conversation_trie(conversations: DataFrame, block: int = BLOCK_TURNS) -> Dat
         (F.col("saved") + F.coalesce("more_saved", F.lit(0))).alias("saved_words"), "ends_sha256",
     )
 
-    owners = below.join(more.where("more_children > 0").select("under"), F.col("node") == F.col("under"), "left_semi").select(F.col("node").alias("parent"), F.col("conv_id").alias("owner"))
+    # A node may have very many children; as a table of its own the other side lets Spark split them over tasks.
+    parents = more.where("more_children > 0").select("under")
+    owners = below.join(parents, F.col("node") == F.col("under"), "left_semi").select(F.col("node").alias("parent"), F.col("conv_id").alias("owner")).checkpoint()
     tops = full.where("top").join(owners, F.col("above") == F.col("parent"), "left").withColumn("parent_conv_id", F.col("owner"))
     rest = full.where("not top").withColumn("parent_conv_id", F.col("conv_id"))
     columns = ["conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_words", "ends_sha256"]
