@@ -1,8 +1,8 @@
 """Serving jobs over a folder of tables.
 
 Keyed tables are written to a fresh folder under the shared folder and read
-back, so lookups run against the stored layout (filters on the partition key
-reach the Parquet scan and prune by min/max statistics).
+back.  A lookup that starts from the exports needs no table: Spark moves the
+filter on the key below the aggregation, so only that key's rows are reduced.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def user_by_listen(spark: SparkSession, root: str) -> DataFrame:
 def session_item_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Question one, for the session and item of the first extract row."""
     first = _first_extract_row(spark, root)
-    table = _stored(spark, root, "song_by_session")
+    table = serving.song_by_session(_extract(spark, root))
     if first is None:
         return table.limit(0).select("artist_name", "song_name", "song_length")
     return serving.session_item(table, int(first["sessionId"]), int(first["itemInSession"]))
@@ -82,7 +82,7 @@ def user_session_playlist(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.min(F.col("sessionId").cast("long")).alias("s"))
         .first()["s"]
     )
-    table = _stored(spark, root, "song_by_user_session")
+    table = serving.song_by_user_session(rows)
     if session is None:
         return serving.user_session_playlist(table, PLAYLIST_USER, -1)
     return serving.user_session_playlist(table, PLAYLIST_USER, int(session))
@@ -91,7 +91,7 @@ def user_session_playlist(spark: SparkSession, root: str) -> DataFrame:
 def song_listeners(spark: SparkSession, root: str) -> DataFrame:
     """Question three, for the title of the first extract row."""
     first = _first_extract_row(spark, root)
-    table = _stored(spark, root, "user_by_listen")
+    table = serving.user_by_listen(_extract(spark, root))
     title = "" if first is None else first["song"]
     return serving.song_listeners(table, title)
 
