@@ -2,25 +2,29 @@
 
 Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold.  Candidates come from PartEnum signatures.  Sizes are cut into bands
-so that linked sets lie in one band or in neighbouring ones.  Linked sets of a
-band differ in at most k shingles, so when the range of all shingle hashes is cut
-into more than k parts, some part holds the same shingles in both sets.  A
-signature is the content of one part, or of each pair of parts for small sets,
-where one part alone would say little.  Linked sets therefore share a signature.
+so that linked sets lie in one band or in neighbouring ones, and differ in at most
+k shingles there.  The range of all shingle hashes is cut into somewhat more than
+k / 2 groups, so in some group linked sets differ in one shingle at most.  Each group
+has two or three parts, and a signature is what a group holds without one of them.
+Linked sets therefore share a signature.  If a set happens to leave so many
+parts empty that this isn't certain, it gets signatures of another cut as well.
 
 Passages that many documents repeat make large groups of equal signatures.  If
 two linked sets must share t signatures, each may leave out its t - 1 commonest
-and still meet the other, which drops those groups.  Within a group, each member is
-first compared with one hub, the member that shares most with others, and those
+and still meet the other, which drops most of those groups.  Within a group, each member
+is first compared with one hub, the member that shares most with others, and those
 outside the hub's component with a second one.  This joins most near copies with few
-comparisons.  Then all pairs of a group that still lie in different components are
-compared, so the result is that of comparing every text with every other.
+comparisons.  Of the groups that still hold several components, small ones compare all
+their members.  In large ones, members are compared if they share one of their rarest
+shingles: of linked sets, each holds the other's but for a quarter, so the rarest
+quarter and one more must meet, while texts that only repeat a passage don't.  The
+result is that of comparing every text with every other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,18 +37,24 @@ from playmart.llm.text import mix, shingle_sets, slices
 from playmart.session import ensure_checkpoint_dir
 
 #: Signatures that one task sorts, and those that a task gathers before it sends them on.
-BUCKET_SIGNATURES = 3_000_000
-SEND_SIGNATURES = 1_500_000
+BUCKET_SIGNATURES = 1_500_000
+SEND_SIGNATURES = 750_000
 #: Sets that are compared go to every task whole up to this size in all; beyond it they are shuffled.
-SENT_WHOLE_BYTES = 48 << 20
+SENT_WHOLE_BYTES = 24 << 20
 #: Rounds in which groups meet a hub before their open pairs are compared; more hardly join anything.
 HUB_ROUNDS = 2
-#: Up to this many differing shingles, signatures cover pairs of parts.
-PAIRED_UP_TO = 12
+#: Members up to which an open group compares all its pairs.
+SMALL_GROUP = 12
+#: Up to this many differing shingles, groups have three parts and not two.
+THREE_PARTS_UP_TO = 24
+#: Cuts that a band's signatures are numbered for, and slots of the table that tells common shingles from rare ones.
+CUTS = 1 << 8
+SLOTS = 1 << 18
+_SLOTS_SENT = 1 << 12
 
 
 class Bands:
-    """Size bands for a similarity of ``share`` / 100, and the parts of each."""
+    """Size bands for a similarity of ``share`` / 100, and how the shingles of each are cut."""
 
     def __init__(self, share: int):
         self.share = share
@@ -53,44 +63,41 @@ class Bands:
             low.append(low[-1] * 100 // share + 1)
         self.low = np.array(low)
 
-    def of(self, size: int) -> Iterator[tuple[int, int, int]]:
-        """Each band where a set of this size can meet a partner at least as large:
-        its number, its number of parts and the most shingles in which linked sets differ."""
+    def of(self, size: int) -> Iterator[tuple[int, int, int, int]]:
+        """Each band where a set of this size can meet a different one at least as large: its number,
+        its groups and their parts, and the most shingles in which linked sets differ."""
         first = int(np.searchsorted(self.low, size, "right")) - 1
         for band in (first, first + 1):
             low, high = int(self.low[band]), int(self.low[band + 1]) - 1
-            if low * self.share <= 100 * size:
+            top = (100 - self.share) * 2 * high // (100 + self.share)
+            if low * self.share <= 100 * size and top:
                 most = (100 - self.share) * (size + min(high, size * 100 // self.share)) // (100 + self.share)
-                top = (100 - self.share) * 2 * high // (100 + self.share)
-                parts = top + 2 if top <= PAIRED_UP_TO else int(1.15 * top + high**0.5)
-                yield band, parts, most if top > PAIRED_UP_TO else top
+                yield band, top // 2 + 2 + int(high**0.5 / 4), 3 if top <= THREE_PARTS_UP_TO else 2, most
 
 
 def _signatures(sets: list[np.ndarray], bands: Bands) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
     """All signatures of some sets, the row in ``owners`` of each, and the owners:
-    index of the set, band, and how many signatures it must share with a linked set."""
+    index of the set, band with cut, and how many signatures it must share with a linked set."""
     owners, found, owner_of = [], [], []
     for i, shingles in enumerate(sets):
-        if not len(shingles):
-            continue
-        mixed, high = mix(shingles), shingles >> np.uint64(32)
-        for band, parts, most in bands.of(len(shingles)):
-            part = (high * np.uint64(parts)) >> np.uint64(32)
-            first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-            content = np.add.reduceat(mixed, first)
-            if parts <= PAIRED_UP_TO + 2:
-                whole = np.zeros(parts, np.uint64)
-                whole[part[first].astype(np.int64)] = content
-                a, b = np.array(list(combinations(range(parts), 2))).T
-                content, place = mix(whole[a]) * np.uint64(3) + whole[b], (a * parts + b).astype(np.uint64)
-                content = content[(whole[a] | whole[b]) != 0]
-                place = place[(whole[a] | whole[b]) != 0]
-                spare = 1
-            else:
-                place, spare = part[first], len(first) - most
-            found.append(mix(content + mix(place + np.uint64(band << 40))))
-            owner_of.append(np.full(len(content), len(owners), np.uint32))
-            owners.append((i, band, spare))
+        for band, groups, parts, most in bands.of(len(shingles)) if len(shingles) else ():
+            for cut in count():
+                placed = mix(shingles + np.uint64(cut)) if cut else shingles
+                part = ((placed >> np.uint64(32)) * np.uint64(groups * parts)) >> np.uint64(32)
+                whole = np.zeros(groups * parts, np.uint64)
+                np.add.at(whole, part.astype(np.int64), mix(placed))
+                whole = whole.reshape(groups, parts)
+                filled = np.count_nonzero(whole, axis=1)
+                # One differing shingle spoils a group with one filled part, two spoil any other.
+                weak, strong = int((filled == 1).sum()), int((filled > 1).sum())
+                spare = strong + weak - most if most < weak else strong - (most - weak) // 2
+                without = whole.sum(axis=1, dtype=np.uint64)[:, None] - whole
+                place = np.flatnonzero(without)
+                found.append(mix(without.ravel()[place] + mix(place.astype(np.uint64) + np.uint64((band * CUTS + cut % CUTS) << 40))))
+                owner_of.append(np.full(len(place), len(owners), np.uint32))
+                owners.append((i, band * CUTS + cut % CUTS, spare))
+                if spare > 0:
+                    break
     if not owners:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint32), []
     return np.concatenate(found), np.concatenate(owner_of), owners
@@ -237,12 +244,12 @@ def _open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
 
     Components only grow together, so a group that is left out here never opens again.
     """
-    named = groups.drop("label", "main").join(labels, groups.set_id == labels.node, "left")
+    named = groups.drop("label", "main", "members").join(labels, groups.set_id == labels.node, "left")
     named = named.withColumn("label", F.coalesce("component", "set_id")).drop("node", "component")
     top = named.groupBy("signature").agg(
-        F.max(F.struct("weight", "set_id", "label"))["label"].alias("main"), F.min("label").alias("low"), F.max("label").alias("high")
+        F.max(F.struct("weight", "set_id", "label"))["label"].alias("main"), F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members")
     )
-    return named.join(top.where("low <> high").select("signature", "main"), "signature")
+    return named.join(top.where("low <> high").select("signature", "main", "members"), "signature")
 
 
 def _hub_pairs(groups: DataFrame, labelled: bool) -> DataFrame:
@@ -256,12 +263,65 @@ def _hub_pairs(groups: DataFrame, labelled: bool) -> DataFrame:
     return pairs.select(F.least("hub", "set_id").alias("a"), F.greatest("hub", "set_id").alias("b")).distinct()
 
 
-def _open_pairs(groups: DataFrame, labelled: bool) -> DataFrame:
-    """All pairs of a group's members that lie in different components."""
-    label = "label" if labelled else "set_id"
-    one = groups.select("signature", F.col("set_id").alias("a"), F.col(label).alias("of_a"))
-    other = groups.select("signature", F.col("set_id").alias("b"), F.col(label).alias("of_b"))
-    return one.join(other, "signature").where("a < b and of_a <> of_b").select("a", "b").distinct()
+def _pairs_within(groups: DataFrame, by: str) -> DataFrame:
+    """All pairs of sets with the same value of ``by`` that lie in different components."""
+    one = groups.select(by, F.col("set_id").alias("a"), F.col("label").alias("of_a"))
+    other = groups.select(by, F.col("set_id").alias("b"), F.col("label").alias("of_b"))
+    return one.join(other, by).where("a < b and of_a <> of_b").select("a", "b")
+
+
+def _slot_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a partition fall in each slot, a row for each run of slots."""
+    total = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for packed in batch["shingles"]:
+            total += np.bincount((_unpacked(packed) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    runs = total.reshape(-1, _SLOTS_SENT)
+    used = np.flatnonzero(runs.any(axis=1))
+    yield pa.record_batch([pa.array(used, pa.int64()), pa.array([runs[i].tobytes() for i in used.tolist()], pa.binary())], ["run", "counts"])
+
+
+def _sum_slots(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(c, np.int64) for c in table["counts"].to_pylist())
+    return pa.table({"run": table["run"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def _rare_batches(common: np.ndarray, share: int):
+    """The rarest shingles of each set, of which linked sets must share one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = []
+            for packed in batch["shingles"]:
+                own = _unpacked(packed)
+                order = np.lexsort((own, common[(own % np.uint64(SLOTS)).astype(np.int64)]))
+                rare.append(own[order[: len(own) - -(-share * len(own) // 100) + 1]].astype(np.int64))
+            row = np.repeat(np.arange(len(rare)), [len(x) for x in rare])
+            yield pa.record_batch([batch["set_id"].take(pa.array(row)), batch["label"].take(pa.array(row)), pa.array(np.concatenate(rare))], ["set_id", "label", "shingle"])
+
+    return run
+
+
+def _rare_pairs(members: DataFrame, sets: DataFrame, share: int) -> DataFrame:
+    """Pairs of ``members`` (``set_id``, ``label``) in different components that share a rare shingle.
+
+    Rarity is read off a table of fixed size that counts shingles by a hash.
+    """
+    own = sets.join(members.withColumnRenamed("set_id", "member"), F.col("set_id") == F.col("member")).select("set_id", "label", "shingles").checkpoint()
+    counted = own.select("shingles").mapInArrow(_slot_batches, "run long, counts binary").groupBy("run").applyInArrow(_sum_slots, "run long, counts binary")
+    common = np.zeros((SLOTS // _SLOTS_SENT, _SLOTS_SENT), np.int64)
+    for r in counted.collect():  # at most the whole table, 2 MB
+        common[r.run] = np.frombuffer(r.counts, np.int64)
+    rare = own.mapInArrow(_rare_batches(common.ravel(), share), "set_id long, label long, shingle long").checkpoint()
+    met = rare.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("shingle")
+    return _pairs_within(rare.join(met, "shingle"), "shingle")
+
+
+def _open_pairs(groups: DataFrame, sets: DataFrame, share: int) -> DataFrame:
+    """The pairs of open groups that may still link: all of a small group, those with a rare shingle in common of a large one."""
+    small = _pairs_within(groups.where(F.col("members") <= SMALL_GROUP), "signature")
+    large = groups.where(F.col("members") > SMALL_GROUP).select("set_id", "label").distinct().checkpoint()
+    return (small if large.isEmpty() else small.union(_rare_pairs(large, sets, share))).distinct()
 
 
 def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -310,10 +370,11 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 75) -> DataF
     sets = sources.mapInArrow(_set_batches(width), "set_id long, shingles binary").checkpoint()
 
     tested, links, labels = None, None, None
+    no_labels = spark.createDataFrame([], "node long, component long")
     for by_hub in (True,) * HUB_ROUNDS + (False,):
-        if labels is not None:
-            groups = _open_groups(groups, labels).checkpoint()
-        pairs = (_hub_pairs if by_hub else _open_pairs)(groups, labels is not None)
+        if labels is not None or not by_hub:
+            groups = _open_groups(groups, labels if labels is not None else no_labels).checkpoint()
+        pairs = _hub_pairs(groups, labels is not None) if by_hub else _open_pairs(groups, sets, share)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()

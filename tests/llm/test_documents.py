@@ -18,7 +18,7 @@ from playmart.llm.mixture import mix_sources, mixed_documents, source_targets
 from playmart.llm.packing import best_fit, pack_documents
 from playmart.llm.quality import assess_quality
 from playmart.llm.sampling import held_out
-from playmart.llm.similarity_join import _signature_batches, similar_documents
+from playmart.llm.similarity_join import Bands, _signature_batches, _signatures, similar_documents
 from playmart.llm.token_counts import attribute, line_tokens
 from playmart.llm.tokens import default_vocabulary, load_encoder
 from playmart.llm.toxicity import fit_label_model, toxicity, train_toxicity_model
@@ -75,6 +75,41 @@ def test_texts_that_link_only_to_each_other_are_found_around_a_common_passage(sp
     assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == want
 
 
+def test_linked_sets_share_the_signatures_they_must():
+    rnd, bands = np.random.default_rng(5), Bands(75)
+    for n in range(12_000):
+        size = int(rnd.integers(3, 17) if n < 10_000 else rnd.integers(17, 400))
+        union = rnd.integers(0, 1 << 63, size, np.uint64)
+        apart = size - -(-3 * size // 4)  # as many as may lie in one set alone
+        cut = int(rnd.integers(0, apart + 1))
+        sets = [np.sort(union[cut:]), np.sort(np.concatenate((union[:cut], union[apart:])))]
+        if not apart:
+            continue  # equal sets need no signature
+        signatures, owner, owners = _signatures(sets, bands)
+        assert set(signatures[owner == 0].tolist()) and np.isin(
+            signatures[np.isin(owner, [o for o, x in enumerate(owners) if x[0] == 0])], signatures[np.isin(owner, [o for o, x in enumerate(owners) if x[0] == 1])]
+        ).any()
+        for band in {b for _, b, _ in owners}:
+            both = [(o, spare) for o, (_, b, spare) in enumerate(owners) if b == band]
+            if len(both) == 2:
+                assert np.isin(signatures[owner == both[0][0]], signatures[owner == both[1][0]]).sum() >= max(spare for _, spare in both)
+
+
+def test_a_large_group_around_a_passage_compares_few_pairs(spark):
+    # Texts made up for this test: 400 share a passage that is over half of each, and every tenth has a near copy.
+    rnd, texts = random.Random(7), {}
+    passage = [f"shared{i}" for i in range(60)]
+    for d in range(400):
+        own = passage + [f"own{d}x{i}" for i in range(45)]
+        texts[d] = " ".join(own)
+        if d % 10 == 0:
+            own[rnd.randrange(70, 100)] = "changed"
+            texts[1000 + d] = " ".join(own)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_documents(docs).collect()}
+    assert got == {d: d % 1000 if d >= 1000 else d for d in texts}
+
+
 def test_signatures_of_copies_are_sent_once():
     def owners(texts: list[str]) -> int:
         batches = _signature_batches(5, 75, 1)(iter([pa.record_batch([pa.array(texts)], ["text"])] * 2))
