@@ -13,12 +13,17 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Comments, tags and declarations.  Quotes count only after an equals sign, and what isn't closed runs to the
+#: end, so the page is read once however broken it is.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S
+)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
@@ -28,7 +33,7 @@ INLINE = {
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 LEFT_OUT = {"head", "nav", "menu", "footer", "aside", "form", "button", "select", "dialog", "svg", "math", "object", "canvas", "audio", "video"} | RAW
-#: Words of a class, id or role that name a part which isn't the article.
+#: Names of parts that aren't the article, as a class, id or role says them alone or together ("cookie-notice").
 OTHER_PARTS = {
     "ad", "ads", "advert", "adverts", "advertisement", "adsense", "sponsor", "sponsored", "promo", "promotion", "banner",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar", "search",
@@ -36,6 +41,11 @@ OTHER_PARTS = {
     "cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal", "overlay", "newsletter", "subscribe", "signup", "login",
     "share", "sharing", "social", "comment", "comments", "respond", "replies", "disqus", "hidden",
 }
+#: Words that say nothing about what a part holds, and endings that name reader comments whatever stands before.
+NEUTRAL = {"site", "page", "main", "top", "bottom", "left", "right", "global", "wrapper", "container", "box", "block", "list", "area", "section", "bar"}
+COMMENTS = {"comments", "disqus", "replies"}
+#: Elements left out for their names that may be taken back one by one, if each holds most of a page's text.
+TAKEN_BACK = 4
 #: A start tag closes open elements of these kinds, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -65,25 +75,51 @@ class Node:
         return (self.chars - self.link_chars) / (1 + self.tags + self.links)
 
 
-def _left_out(name: str, attributes: str, parent: Node) -> bool:
-    if name in LEFT_OUT:
-        return True
-    if name == "header":  # an article's own header holds its headline
-        while parent is not None and parent.name not in ("article", "main"):
-            parent = parent.parent
-        return parent is None
-    if name in ("html", "body", "article", "main") or not attributes:
-        return False
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(OTHER_PARTS)
+def _names_other_part(attributes: str) -> bool:
+    """A class, id or role says that the element isn't the article."""
+    for m in NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = [w for w in re.split(r"[^a-z]+", name) if w]
+            if words and (words[-1] in COMMENTS and words[0] not in ("has", "no", "with") or not OTHER_PARTS.isdisjoint(words) and OTHER_PARTS.union(NEUTRAL).issuperset(words)):
+                return True
+    return False
 
 
 def parse(page: str) -> Node:
-    """The block elements of a page, with its text in numbered blocks."""
+    """The block elements of a page, with its text in numbered blocks.
+
+    An element is not left out for its name alone if it holds most of the text and the
+    page marks no other part as its article.
+    """
+    taken_back: set[int] | None = set()
+    while True:
+        root, most_at = _parse(page, taken_back)
+        if most_at is None:
+            return root
+        taken_back = taken_back | {most_at} if len(taken_back) < TAKEN_BACK else None
+
+
+def _parse(page: str, taken_back: set[int] | None) -> tuple[Node, int | None]:
+    """The page's elements, and the place of one that was left out for its name and holds most of the text.
+
+    ``taken_back`` holds places of elements whose names don't count; with None no names do.
+    """
     root = here = Node("#root", None)
+    open_names: Counter[str] = Counter()
     inline: list[str] = []
     skipping: list[str] = []
+    inside: Counter[str] = Counter()
     block, at, text_at = 0, 0, 0
+    all_chars, marked = 0, False
+    named_at, named_chars, most_chars, most_at = None, 0, 0, None
+
+    def close(up: Node) -> Node:
+        """Close the open elements down to ``up`` and it too."""
+        node = here
+        while node is not up.parent:
+            open_names[node.name] -= 1
+            node = node.parent
+        return node
 
     def bare() -> Node:
         """The run of bare text at the end of the open element."""
@@ -92,10 +128,19 @@ def parse(page: str) -> Node:
         return here.children[-1]
 
     def add(text: str) -> None:
-        if text and not skipping:
+        nonlocal all_chars, named_chars, marked
+        if not text:
+            return
+        n = len("".join(text.split()))
+        if skipping:
+            if named_at is not None:
+                named_chars += n
+                all_chars += n
+        else:
+            all_chars += n
+            marked |= n > 0 and open_names["article"] + open_names["main"] > 0
             run = bare()
             run.texts.append((block, text))
-            n = len("".join(text.split()))
             run.chars += n
             if "a" in inline:
                 run.link_chars += n
@@ -106,17 +151,35 @@ def parse(page: str) -> Node:
         closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3]
         if not name:
             continue
+        if name in RAW and not closing:
+            if not skipping:
+                here.children.append(Node(BARE, here))  # what follows is another run
+                block += 1
+            if not attributes.endswith("/"):
+                end = re.compile(rf"</{re.escape(name)}\b[^>]*+(?:>|\Z)", re.I).search(page, at)
+                at = text_at = end.end() if end else len(page)
+            continue
         if skipping:
-            if name == skipping[-1] and closing:
-                skipping.pop()
-            elif name == skipping[-1] and not attributes.endswith("/"):
-                skipping.append(name)
-            elif closing and name in ("body", "html", "article", "main"):
+            bounds = name in ("body", "html", "article", "main")
+            if name == skipping[-1]:
+                if closing:
+                    skipping.pop()
+                elif not attributes.endswith("/"):
+                    skipping.append(name)
+            elif bounds and not closing:
+                inside[name] += 1
+            elif bounds and inside[name]:
+                inside[name] -= 1
+            elif bounds:
                 skipping.clear()  # the element was never closed
             if skipping:
                 continue
+            if named_chars > most_chars:
+                most_chars, most_at = named_chars, named_at
+            named_at, named_chars = None, 0
+            inside.clear()
             block += 1
-            if name not in ("body", "html", "article", "main"):
+            if not bounds:
                 continue
         if name in INLINE:
             if name == "a":
@@ -126,38 +189,40 @@ def parse(page: str) -> Node:
             continue
         block += 1
         if closing:
-            up = here
-            while up is not root and up.name != name:
-                up = up.parent
-            if up is not root:
-                here, inline = up.parent, []
+            if open_names[name]:
+                up = here
+                while up.name != name:
+                    up = up.parent
+                here, inline = close(up), []
             continue
         if name in VOID:
             bare().tags += 1
             continue
-        if _left_out(name, attributes, here):
-            here.children.append(Node(BARE, here))  # what follows is another run
+        in_article = open_names["article"] or open_names["main"]
+        by_name = taken_back is not None and tag.start() not in taken_back and name not in ("html", "body", "article", "main") and _names_other_part(attributes)
+        if name in LEFT_OUT or name == "header" and not in_article or by_name:  # an article's own header holds its headline
+            here.children.append(Node(BARE, here))
             if not attributes.endswith("/"):
                 skipping.append(name)
-                if name in RAW:
-                    end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-                    at = text_at = end.end() if end else len(page)
-                    skipping.pop()
+                named_at = tag.start() if by_name and name not in LEFT_OUT else None
             continue
         inline = []
         if here.name == "p" or re.fullmatch("h[1-6]", here.name) and re.fullmatch("h[1-6]", name):
-            here = here.parent
-        elif name in CLOSES:
+            here = close(here)
+        elif name in CLOSES and any(open_names[n] for n in CLOSES[name]):
             up = here
             while up is not root and up.name not in CLOSES[name] and up.name not in ("ul", "ol", "dl", "table", "div", "article", "body"):
                 up = up.parent
             if up.name in CLOSES[name]:
-                here = up.parent
+                here = close(up)
         node = Node(name, here)
         here.children.append(node)
         here = node
+        open_names[name] += 1
     add(page[text_at:])
-    return root
+    if named_chars > most_chars:
+        most_chars, most_at = named_chars, named_at
+    return root, most_at if 2 * most_chars > all_chars and not marked else None
 
 
 def _choose(root: Node) -> list[Node]:

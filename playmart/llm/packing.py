@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from playmart.llm.tokens import load_encoder
 
-#: Documents that are packed together, and sequences open at a time.
-GROUP_DOCUMENTS = 100_000
+#: Pieces that are packed together, bytes of text whose ids one group may carry, and sequences open at a time.
+GROUP_PIECES = 100_000
+GROUP_BYTES = 64 << 20
 OPEN_SEQUENCES = 512
 
 
@@ -104,7 +105,9 @@ def pack_documents(
     the ids as little-endian 32-bit numbers, then ``sequence_id`` and ``offset``.
     Repeated rows are packed as often as they come; an empty table gives no rows.
     """
-    groups = docs.count() // GROUP_DOCUMENTS + 1
+    n, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    # A token has a byte at least, so this many pieces at most.
+    groups = 1 + max((n + size // capacity) // GROUP_PIECES, size // GROUP_BYTES if with_ids else 0)
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _piece_batches(vocabulary, capacity, end_id, with_ids), columns

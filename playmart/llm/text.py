@@ -154,10 +154,10 @@ def shingle_sets(s: Slice, width: int) -> list[np.ndarray]:
 def char_grams(s: Slice, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Buckets (of 2**bits) of all runs of ``size`` characters, lower-cased, and where
     each text's runs begin.  No run crosses from one text into the next."""
-    points = np.frombuffer(s.data.tobytes().decode("utf-8", "replace").lower().encode("utf-32-le"), np.uint32)
+    # The one letter that becomes two when lower-cased stays as it is.
+    lower = "\u0130".join(part.lower() for part in s.data.tobytes().decode("utf-8", "replace").split("\u0130"))
+    points = np.frombuffer(lower.encode("utf-32-le"), np.uint32)
     begins = s.per_text((s.data & 0xC0) != 0x80)
-    if begins.sum() != len(points):  # a few letters grow when lower-cased
-        points = np.frombuffer(s.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     bounds = np.concatenate(([0], np.cumsum(begins)))
     n = max(0, len(points) - size + 1)
     out = np.full(n, size, np.uint64)

@@ -19,6 +19,7 @@ from playmart.llm.packing import best_fit, pack_documents
 from playmart.llm.quality import assess_quality
 from playmart.llm.sampling import held_out
 from playmart.llm.similarity_join import Bands, _signature_batches, _signatures, similar_documents
+from playmart.llm.text import char_grams, slices
 from playmart.llm.token_counts import attribute, line_tokens
 from playmart.llm.tokens import default_vocabulary, load_encoder
 from playmart.llm.toxicity import fit_label_model, toxicity, train_toxicity_model
@@ -251,3 +252,27 @@ def test_label_model_finds_the_toxic_class():
     votes = np.array([[0, 0, 0], [1, 0, 0], [1, 1, 0], [1, 1, 1]])
     posterior = fit_label_model(votes, np.array([900.0, 10, 40, 50]))
     assert posterior[0] < 0.05 and posterior[3] > 0.9
+
+
+def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dir, tmp_path):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    (docs.union(docs.where("doc_id % 50 = 0")).repartition(4)).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    unique = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert unique.columns == docs.columns
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert sorted(r.doc_id for r in unique.collect()) == sorted(set(components(texts).values()))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    bad = {r.doc_id for r in labels.where("toxic = 1 or quality = 0").collect()}
+    kept = {r.doc_id for r in packed}
+    assert all(len(r.ids) == 4 * r.length for r in packed) and len(kept & bad) < 0.1 * len(bad) and len(kept) > 0.4 * len(texts)
+
+
+def test_letters_that_grow_leave_other_texts_alone():
+    def grams(texts):
+        (s,) = slices(pa.array(texts))
+        found, bounds = char_grams(s, 3, 20)
+        return [found[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    assert grams(["\u0130stanbul Abc", "HELLO"])[1] == grams(["HELLO"])[0] == grams(["hello"])[0]

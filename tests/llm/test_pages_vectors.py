@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from playmart.llm.graph import connected_components
@@ -37,6 +39,32 @@ def test_article_without_its_surroundings():
     assert extract(None) == extract("") == extract("<nav>a") == "" and extract("plain  text") == "plain text"
 
 
+def test_names_quotes_and_comments():
+    # Pages made up for this test.
+    text = "A paragraph of the article with several words in it. " * 3
+    plain = " ".join(text.split())
+    assert extract(f'<div class="layout has-sidebar"><p>{text}</p><div class="sidebar">No</div></div>') == plain
+    assert extract(f'<article><div class="article-header"><h1>Head</h1></div><p>{text}</article>') == f"Head {plain}"
+    assert extract(f'<div class="banner"><p>{text}</p><div class="ad">Buy</div></div>') == plain
+    assert extract("<p title=Bob's>It is Tom's text.</p>") == "It is Tom's text."
+    assert extract('<p title="a > b">Text</p>') == "Text"
+    comments = "<article><p>First!</p></article><article><p>Second!</p></article>"
+    assert extract(f'<article><p>{text}</p></article><div id="post-comments">{comments}</div>') == plain
+    assert extract(f"<main><p>{text}</p><div class=comments>{comments}<script>x='</div>'</script>{comments}</div></main>") == plain
+
+
+def test_broken_pages_take_linear_time(spark):
+    # Pages made up for this test, a megabyte each.
+    made = ["<div>", "<div ", "<a href='", "<div></x>", "<header>", "<x><td></td>", '<div class="ad">', "<!-- ", "<li>a", "<p>word "]
+    start = time.perf_counter()
+    for piece in made:
+        extract(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 60
+    pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "", "y"), (3, "u", "<p>word " * 50_000, "z"), (3, "u", "a", "z")], "page_id long, url string, html string, text string")
+    assert sorted((r.page_id, r.n_chars) for r in extract_main_text(pages).collect()) == [(1, 0), (2, 0), (3, 1), (3, 249_999)]
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_every_page_gives_its_article(tables):
     pages = tables("pages")
     rows = extract_main_text(pages).collect()
