@@ -26,23 +26,34 @@ def _without(docs: DataFrame, refused: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that a model trained on the folder's labels finds toxic."""
+    """Leave out documents that a model trained on the folder's labels finds toxic.
+
+    Null and empty texts stay, repeated rows are judged alike, and other columns pass through.
+    """
     share_package(spark)
     model = train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
     return docs.where(toxicity(docs["text"], model) < 0.5)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the quality rules or the forest reject."""
+    """Leave out documents that the quality rules or the forest reject, null and empty texts among them."""
     share_package(spark)
     judged = assess_quality(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
     return _without(docs, judged.where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and one row of each id.
+
+    Texts that are null or empty are copies of nothing.
+    """
     share_package(spark)
-    return _without(docs, similar_documents(docs).where("component_id <> doc_id"))
+    kept = _without(docs, similar_documents(docs).where("component_id <> doc_id"))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated.withColumnRenamed("doc_id", "repeated_id"), F.col("doc_id") == F.col("repeated_id"), "left_semi")
+    return _without(kept, repeated).unionByName(again.dropDuplicates(["doc_id"]))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
