@@ -72,7 +72,7 @@ class Bands:
             top = (100 - self.share) * 2 * high // (100 + self.share)
             if low * self.share <= 100 * size and top:
                 most = (100 - self.share) * (size + min(high, size * 100 // self.share)) // (100 + self.share)
-                yield band, top // 2 + 2 + int(high**0.5 / 4), 3 if top <= THREE_PARTS_UP_TO else 2, most
+                yield band, top // 2 + top // 24 + 2 + int(high**0.5 / 4), 3 if top <= THREE_PARTS_UP_TO else 2, most
 
 
 def _signatures(sets: list[np.ndarray], bands: Bands) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:

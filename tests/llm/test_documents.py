@@ -79,7 +79,7 @@ def test_texts_that_link_only_to_each_other_are_found_around_a_common_passage(sp
 def test_linked_sets_share_the_signatures_they_must():
     rnd, bands = np.random.default_rng(5), Bands(75)
     for n in range(12_000):
-        size = int(rnd.integers(3, 17) if n < 10_000 else rnd.integers(17, 400))
+        size = int(rnd.integers(3, 17) if n < 10_000 else 17 * 1.004 ** (n - 10_000))
         union = rnd.integers(0, 1 << 63, size, np.uint64)
         apart = size - -(-3 * size // 4)  # as many as may lie in one set alone
         cut = int(rnd.integers(0, apart + 1))
