@@ -1,11 +1,11 @@
-"""Exact nearest vectors by inner product, reading sorted lists without random access.
-
-Each dimension is a list of the vectors' values, largest magnitude first.  All
-lists are read down to the same magnitude; what is not read yet can add at most
-that much per dimension.  This bounds each score from below and above.  Vectors
-whose upper bound misses the k-th lower bound are out.  Reading goes on while it
-still excludes many, then the scores of those left are resolved.  A task holds one
-block of queries and one of candidates and does this for all its queries together.
+"""Exact nearest vectors by inner product, with bounds that rule most candidates out.
+
+The largest values of each vector are multiplied first, for a whole block of queries
+and candidates in one matrix product.  What was left out can add only so much, which
+bounds each score from below and above.  Candidates whose upper bound misses the k-th
+lower bound are out; a second product over more of the values narrows the bounds, and
+those that are left get their whole score.  A task holds one block of queries and one
+of candidates.
 """
 
 from __future__ import annotations
