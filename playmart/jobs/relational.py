@@ -120,7 +120,13 @@ def relational_rerun_append(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def star_play_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners and sessions of the facts by four attributes, with all subtotals."""
+    return rel.play_totals(tables.play_log(spark, root), tables.song_catalog(spark, root))
+
+
 __all__ = [
+    "star_play_totals",
     "relational_star_load",
     "relational_rerun_append",
     "relational_songs",

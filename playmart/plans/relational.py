@@ -99,6 +99,27 @@ def match_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame, first_
     return shape_songplays(joins.lookup_songs(numbered, songs, artists))
 
 
+def play_totals(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays, listeners and sessions by month, level, gender and artist, with all subtotals.
+
+    One row per subset of the four attributes and combination of its values:
+    ``split_by`` names the subset, attributes outside it are null, and inside it null
+    is a value like any other.  Counts are exact.  Plays are first added up per user and
+    session, so the subsets repeat far fewer rows than there are plays.
+    """
+    facts = joins.lookup_songs(fact_inputs(filters.plays(log)), songs(catalog), artists(catalog))
+    facts = shape_songplays(facts.withColumn("songplay_id", F.lit(None).cast("long")))
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("start_time") / 86400).cast("int")), "month")
+    sums = facts.groupBy(month.alias("month"), "level", "artist_id", "user_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
+    genders = users(log).select(F.col("user_id").alias("known_id"), "gender")
+    attributes = ["month", "level", "gender", "artist_id"]
+    split_by = F.concat_ws(",", *[F.when(F.grouping(a) == 0, a) for a in attributes])
+    totals = sums.join(genders, F.col("user_id") == F.col("known_id"), "left").cube(*attributes).agg(
+        split_by.alias("split_by"), F.sum("n").alias("plays"), F.count_distinct("user_id").alias("listeners"), F.count_distinct("session_id").alias("sessions")
+    )
+    return totals.select("split_by", *attributes, "plays", "listeners", "sessions")
+
+
 def fact_inputs(plays: DataFrame) -> DataFrame:
     """Only the play columns a fact needs, the lookup keys and the arrival order."""
     return plays.select(
