@@ -19,6 +19,8 @@ from playmart.sources import tables
 
 # The user whose session the playlist question asks about.
 PLAYLIST_USER = 26
+# Buckets of the keyed catalog tables.
+LOOKUP_BUCKETS = 64
 
 
 def _extract(spark: SparkSession, root: str) -> DataFrame:
@@ -102,6 +104,11 @@ def serving_tables_build(spark: SparkSession, root: str) -> DataFrame:
     return serving.build(spark, tables.play_log_csv(spark, root), out)
 
 
+def serving_catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the three keyed catalog tables, in which a lookup reads one bucket; row counts read back."""
+    return serving.load_tables(spark, "serving_lookups", tables.play_log_csv(spark, root), LOOKUP_BUCKETS)
+
+
 def serving_merge_stored(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the exported plays into the stored session-item table.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -19,7 +19,8 @@ from playmart.functions import casts
 from playmart.operators import filters, keys
 from playmart.session import ensure_checkpoint_dir
 from playmart.sinks import catalog as tables_sink
-from playmart.sinks import files
+from playmart.sinks import files, keyed
+from playmart.sinks.keyed import KeyLayout
 
 
 def extract(csv_rows: DataFrame) -> DataFrame:
@@ -80,33 +81,19 @@ def user_by_listen(extract_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A query-keyed table: partition key, then clustering columns with their order."""
+    """A table made for one question, with the key that the question names."""
 
     name: str
     schema: object
-    partition_key: tuple[str, ...]
-    clustering: tuple[tuple[str, str], ...]
+    layout: KeyLayout
 
-    def clustering_order(self) -> list[Column]:
-        return [F.col(c).desc() if d == "descending" else F.col(c).asc() for c, d in self.clustering]
 
-    def key_role(self, column: str) -> str | None:
-        if column in self.partition_key:
-            return "partition"
-        for c, d in self.clustering:
-            if c == column:
-                return f"clustering {d}"
-        return None
-
-
-# The three keyed tables and their key layouts.
 KEYED_TABLES = (
-    KeyedTable("song_by_session", schemas.SONG_BY_SESSION, ("session_id",), (("item_in_session", "ascending"),)),
+    KeyedTable("song_by_session", schemas.SONG_BY_SESSION, KeyLayout(("session_id",), (("item_in_session", "ascending"),))),
     KeyedTable(
-        "song_by_user_session", schemas.SONG_BY_USER_SESSION, ("user_id", "session_id"),
-        (("item_in_session", "descending"),),
+        "song_by_user_session", schemas.SONG_BY_USER_SESSION, KeyLayout(("user_id", "session_id"), (("item_in_session", "descending"),))
     ),
-    KeyedTable("user_by_listen", schemas.USER_BY_LISTEN, ("song_name",), (("user_id", "ascending"),)),
+    KeyedTable("user_by_listen", schemas.USER_BY_LISTEN, KeyLayout(("song_name",), (("user_id", "ascending"),))),
 )
 BY_NAME = {t.name: t for t in KEYED_TABLES}
 BUILDERS = {
@@ -117,8 +104,8 @@ BUILDERS = {
 
 
 def store_keyed(df: DataFrame, path: str, name: str, mode: str = "errorifexists") -> None:
-    t = BY_NAME[name]
-    files.write_keyed(df, path, t.partition_key, t.clustering_order(), mode)
+    layout = BY_NAME[name].layout
+    files.write_keyed(df, path, layout.partition_key, layout.clustering_order(), mode)
 
 
 def read_keyed(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -181,18 +168,35 @@ def merge_session_items(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return keys.replace_keys(stored.dropDuplicates(key), incoming, key)
 
 
-def reset_tables(spark: SparkSession, db: str) -> DataFrame:
+def reset_tables(spark: SparkSession, db: str, buckets: int = keyed.BUCKETS) -> DataFrame:
     """Create the namespace if missing, drop and create the three keyed tables empty.
 
-    Returns one row per column: table_name, position, column_name, data_type
-    and key_role ('partition', 'clustering ascending', 'clustering descending'
-    or null).
+    Returns one row per column, as the catalog then describes it: table_name,
+    position, column_name, data_type and key_role ('partition', 'clustering
+    ascending', 'clustering descending' or null).
     """
-    described = tables_sink.reset_tables(spark, db, {t.name: t.schema for t in KEYED_TABLES})
-    roles = [
-        (t.name, f.name, t.key_role(f.name)) for t in KEYED_TABLES for f in t.schema.fields
-    ]
+    tables_sink.create_namespace(spark, db)
+    for t in KEYED_TABLES:
+        tables_sink.drop_table(spark, db, t.name)
+        keyed.create_table(spark, db, t.name, t.schema, t.layout, buckets)
+    names = [t.name for t in KEYED_TABLES]
+    layouts = {name: keyed.layout_of(spark, db, name) for name in names}
+    roles = [(name, c, layouts[name].role(c)) for name in names for c in tables_sink.read(spark, db, name).columns]
     role_df = spark.createDataFrame(roles, "table_name string, column_name string, key_role string")
+    described = tables_sink.describe_tables(spark, db, names)
     return described.join(role_df, ["table_name", "column_name"], "left").select(
         "table_name", "position", "column_name", "data_type", "key_role"
     )
+
+
+def load_tables(spark: SparkSession, db: str, csv_rows: DataFrame, buckets: int = keyed.BUCKETS) -> DataFrame:
+    """Reset the three keyed tables of a namespace and fill them from the exports.
+
+    Returns (table_name, row_count) read back from the tables.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = extract(csv_rows).checkpoint(eager=True)
+    reset_tables(spark, db, buckets)
+    for t in KEYED_TABLES:
+        keyed.append(BUILDERS[t.name](rows), db, t.name)
+    return tables_sink.table_counts(spark, db, [t.name for t in KEYED_TABLES])
