@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.plans import activity, audience, diagnosis
-from playmart.session import new_work_dir
+from playmart.plans import activity, affinity, audience, diagnosis
+from playmart.session import ensure_checkpoint_dir, new_work_dir
 from playmart.sinks import files
 from playmart.sources import tables
 
@@ -80,3 +80,25 @@ def catalog_record_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_play_causes(spark: SparkSession, root: str) -> DataFrame:
     """Plays left without a song by the relational load, and why."""
     return diagnosis.unmatched_play_causes(tables.play_log(spark, root), tables.song_catalog(spark, root))
+
+
+def song_skip_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each song was played, and how often skipped."""
+    return audience.song_skip_counts(tables.play_log(spark, root))
+
+
+def peak_open_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest moment of each day, to plan capacity."""
+    return audience.peak_open_sessions(tables.play_log(spark, root))
+
+
+def songs_played_together(spark: SparkSession, root: str) -> DataFrame:
+    """Ten songs that go with each song."""
+    ensure_checkpoint_dir(spark)
+    return affinity.songs_played_together(tables.play_log(spark, root))
+
+
+def user_song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten songs for each user that they have not played."""
+    ensure_checkpoint_dir(spark)
+    return affinity.recommended_songs(tables.play_log(spark, root))
