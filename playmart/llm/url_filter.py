@@ -54,10 +54,14 @@ def _url_grams(host: pa.Array, path: pa.Array) -> Iterator[tuple[int, np.ndarray
                 yield s.first, buckets + (place << (BITS - 1)), bounds
 
 
-def train_url_model(labelled: DataFrame, most: int = 10_000, epochs: int = 30) -> tuple[np.ndarray, float]:
-    """Weights and bias from a table of ``url`` and ``label`` (``allow`` or ``block``), of which at most ``most`` rows are used."""
-    table = labelled.where("url is not null and label is not null").select(host_of("url").alias("host"), path_of("url").alias("path"), "label")
-    rows = table.orderBy("host", "path", "label").limit(most).toArrow()
+def train_url_model(labelled: DataFrame, per_label: int = 5_000, epochs: int = 30) -> tuple[np.ndarray, float]:
+    """Weights and bias from a table of ``url`` and ``label`` (``allow`` or ``block``).
+
+    At most ``per_label`` rows of each label are used, chosen by a hash of the url.
+    """
+    table = labelled.where("url is not null").select(host_of("url").alias("host"), path_of("url").alias("path"), "label")
+    drawn = [table.where(F.col("label") == label).orderBy(F.xxhash64("host", "path"), "host", "path").limit(per_label) for label in ("allow", "block")]
+    rows = drawn[0].union(drawn[1]).toArrow()
     own: list[list[np.ndarray]] = [[] for _ in range(len(rows))]
     for first, buckets, bounds in _url_grams(rows["host"], rows["path"]):
         for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
@@ -71,10 +75,18 @@ def train_url_model(labelled: DataFrame, most: int = 10_000, epochs: int = 30) -
     return weights[:, 1] - weights[:, 0], float(fitted.bias[1] - fitted.bias[0])
 
 
+#: Addresses in which every example name stands, so that only the name tells the labels apart.
+FORMS = (
+    "https://{}.com/", "https://www.{}.org/en/article/1024.html", "http://blog.{}.net/2024/05/", "http://m.{}.de/de/item?id=7",
+    "https://{}.fr/fr/contact", "https://shop.{}.es/es/36", "https://www.{}.info/about", "https://{}.example/en/8",
+)
+
+
 def example_urls(spark: SparkSession) -> DataFrame:
-    """The labelled URLs that come with the library: made-up addresses, each with ``allow`` or ``block``."""
+    """The labelled URLs that come with the library: made-up host names, each with ``allow`` or ``block``, in every form of address."""
     lines = resources.files(__package__).joinpath("url_examples.csv").read_text().split()
-    return spark.createDataFrame([tuple(line.split(",")) for line in lines[1:]], "url string, label string")
+    hosts = [line.split(",") for line in lines[1:]]
+    return spark.createDataFrame([(form.format(host), label) for host, label in hosts for form in FORMS], "url string, label string")
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from playmart.llm.graph import connected_components
 from playmart.llm.main_text import extract, extract_main_text
@@ -29,6 +30,17 @@ def test_rules_then_classifier(spark):
     assert filter_urls(pages.limit(0), RULES, example_urls(spark)).count() == 0
 
 
+def test_classifier_on_hosts_it_has_not_seen(spark, tables):
+    name = F.regexp_extract("url", r"://(?:www\.|blog\.|m\.|shop\.)?([^./]+)", 1)
+    examples = example_urls(spark).withColumn("name", name)
+    seen = F.pmod(F.crc32("name"), F.lit(4)) != 0
+    others = examples.where(~seen).withColumn("page_id", F.monotonically_increasing_id()).checkpoint()
+    judged = filter_urls(others, {}, examples.where(seen)).join(others.select("page_id", "label"), "page_id")
+    right = {r.label: r.share for r in judged.groupBy("label").agg(F.avg((F.col("verdict") == F.col("label")).cast("int")).alias("share")).collect()}
+    assert right["block"] > 0.6 and right["allow"] > 0.8
+    assert tables("pages").select(name.alias("name")).join(examples, "name", "left_semi").isEmpty()
+
+
 def test_article_without_its_surroundings():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="ad">Buy</div><div id=cookie-notice>We use cookies</div><main><header><h1>A &amp; B</h1></header>
