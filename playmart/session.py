@@ -18,6 +18,9 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+_BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: What a Python worker gets at once.  Spark's own limit of 64 MB is held several times over by each running task.
+BATCH_BYTES = 4 << 20
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -67,9 +70,12 @@ def share_package(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package.
 
     Sends its modules once per application, as ``spark-submit --py-files`` would,
-    so that functions running there need no installed copy.
+    so that functions running there need no installed copy.  Batches sent to them are
+    kept small, unless the application was started with a limit of its own.
     """
     sc = spark.sparkContext
+    if sc.getConf().get(_BATCH_CONF) is None:
+        spark.conf.set(_BATCH_CONF, BATCH_BYTES)
     name = f"playmart-{sc.applicationId}.zip"
     if name in sc._python_includes:
         return
