@@ -95,6 +95,22 @@ def test_raw_lines_are_parsed_once(spark, sf_small):
     assert plan.count("parseJson") == 1
 
 
+def test_json_lines_stay_where_they_are_read(spark):
+    root = _folder()
+    with open(os.path.join(root, "a.json"), "w") as f:
+        f.write('{"page": "Home", "ts": 1}\n' * 3)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scan = files.scan_json_lines(spark, root)
+        plan = scan._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.src_line for r in scan.collect()) == [1, 2, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+    assert "['" not in plan  # no key is looked up by itself
+
+
 def test_json_lines_are_numbered_and_a_bad_line_aborts(spark):
     root = _folder()
     os.makedirs(os.path.join(root, "log_data", "2025", "12"))
