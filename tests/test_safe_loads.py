@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +28,25 @@ def test_failed_relational_load_keeps_the_tables(spark, sf_small):
     assert counts(spark, "safe_relational", relational.TABLES) == before and before["users"] > 0
 
 
+def test_catalog_files_are_opened_once(spark, tmp_path, monkeypatch):
+    # One song and one event, made up for this test.
+    song = {"num_songs": 1, "artist_id": "AR1", "artist_name": "A", "artist_location": "", "song_id": "SO1", "title": "T", "duration": 2.5, "year": 0}
+    event = {"page": "NextSong", "ts": 1764631778123, "userId": "7", "sessionId": 1, "song": "T", "artist": "A", "length": 2.5, "level": "free"}
+    for name, record in (("songs", song), ("log", event)):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.json").write_text(json.dumps(record))
+    load, plans = relational.load, []
+
+    def noting(spark, db, catalog, log):
+        plans.append(catalog._jdf.queryExecution().executedPlan().toString())
+        return load(spark, db, catalog, log)
+
+    monkeypatch.setattr(relational, "load", noting)
+    facts = relational.load_from_files(spark, "opened_once", f"{tmp_path}/songs", f"{tmp_path}/log").collect()
+    assert [(r.songplay_id, r.song_id) for r in facts] == [(1, "SO1")]
+    assert "FileScan json" not in plans[0]
+
+
 def test_failed_strict_warehouse_load_keeps_the_tables(spark, sf_small):
     catalog, lines = tables.song_catalog(spark, sf_small).limit(50), tables.raw_log_lines(spark, sf_small)
     warehouse.load(spark, "safe_warehouse", lines, catalog)
