@@ -8,6 +8,8 @@ parts of the unrounded instant, weekday Monday '0'.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,19 +107,31 @@ def play_totals(log: DataFrame, catalog: DataFrame) -> DataFrame:
     One row per subset of the four attributes and combination of its values:
     ``split_by`` names the subset, attributes outside it are null, and inside it null
     is a value like any other.  Counts are exact.  Plays are first added up per user and
-    session, so the subsets repeat far fewer rows than there are plays.
+    session and stored.  The subsets of one listener, or of one session, are then found in one
+    place, so only counts are exchanged and no task gets more than its share.
     """
     facts = joins.lookup_songs(fact_inputs(filters.plays(log)), songs(catalog), artists(catalog))
     facts = shape_songplays(facts.withColumn("songplay_id", F.lit(None).cast("long")))
     month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("start_time") / 86400).cast("int")), "month")
     sums = facts.groupBy(month.alias("month"), "level", "artist_id", "user_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
     genders = users(log).select(F.col("user_id").alias("known_id"), "gender")
+    described = keep(sums.join(genders, F.col("user_id") == F.col("known_id"), "left").drop("known_id"), "play-sums")
+
     attributes = ["month", "level", "gender", "artist_id"]
-    split_by = F.concat_ws(",", *[F.when(F.grouping(a) == 0, a) for a in attributes])
-    totals = sums.join(genders, F.col("user_id") == F.col("known_id"), "left").cube(*attributes).agg(
-        split_by.alias("split_by"), F.sum("n").alias("plays"), F.count_distinct("user_id").alias("listeners"), F.count_distinct("session_id").alias("sessions")
+    subsets = [[a for a in attributes if a not in left_out] for n in range(len(attributes) + 1) for left_out in combinations(attributes, n)]
+    groups = F.inline(F.array(*[
+        F.struct(F.lit(",".join(s)).alias("split_by"), *[F.when(F.lit(a in s), F.col(a)).alias(a) for a in attributes]) for s in subsets
+    ]))
+
+    def different(key: str) -> DataFrame:
+        one_each = described.where(F.col(key).isNotNull()).select(key, *attributes).distinct().repartition(key)
+        return one_each.select(key, groups).distinct().groupBy("split_by", *attributes).agg(F.count(F.lit(1)).alias(key))
+
+    plays = described.groupBy(*attributes).agg(F.sum("n").alias("n")).select("n", groups)
+    counts = plays.unionByName(different("user_id"), True).unionByName(different("session_id"), True)
+    return counts.groupBy("split_by", *attributes).agg(
+        F.sum("n").alias("plays"), F.coalesce(F.sum("user_id"), F.lit(0)).alias("listeners"), F.coalesce(F.sum("session_id"), F.lit(0)).alias("sessions")
     )
-    return totals.select("split_by", *attributes, "plays", "listeners", "sessions")
 
 
 def fact_inputs(plays: DataFrame) -> DataFrame:

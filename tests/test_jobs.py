@@ -135,6 +135,16 @@ def test_star_load_counts_equal_the_queries(spark, small):
     assert again == counts
 
 
+def test_play_totals_send_no_row_per_subset_and_listener(spark, small):
+    totals = relational.star_play_totals(spark, small)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    sent = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert sent and not any("user_id" in line and ("split_by" in line or "grouping_id" in line) for line in sent)
+    rows = totals.collect()
+    total = next(r for r in rows if r.split_by == "")
+    assert total.plays == relational.relational_songplays(spark, small).count() == sum(r.plays for r in rows if r.split_by == "month,level,gender,artist_id")
+
+
 def test_warehouse_load_counts_equal_the_queries(spark, small):
     counts = {r.table_name: r.row_count for r in warehouse.warehouse_star_load(spark, small).collect()}
     assert counts["users"] == warehouse.warehouse_users(spark, small).count()
