@@ -54,6 +54,27 @@ def test_one_very_long_session(spark):
     assert affinity.recommended_songs(spark.createDataFrame(rows, LOG)).isEmpty()
 
 
+def _exchanges(df) -> list[str]:
+    """The lines of the plan that say by what rows are sent to other tasks."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+
+
+def test_pairs_are_sent_as_lists(spark):
+    log = spark.createDataFrame(_made_up_plays(), LOG)
+    sent = _exchanges(affinity.songs_played_together(log))
+    assert any("hashpartitioning(id" in line for line in sent)
+    assert not any("kind" in line and "with_id" in line for line in sent)
+
+
+def test_sessions_without_id_or_with_several_users(spark):
+    rows = [(None, "1", "a", "x"), (None, "2", "a", "y"), (5, "1", "a", "x"), (5, "2", "a", "x"), (5, "2", "a", "y"), (6, "3", "a", "x"), (6, "3", "a", "z")]
+    log = spark.createDataFrame([(*r, "NextSong", 0, 0) for r in rows], LOG)
+    assert {(r.song, r.with_song, r.sessions) for r in affinity.songs_played_together(log).collect()} == {
+        ("x", "y", 2), ("y", "x", 2), ("x", "z", 1), ("z", "x", 1)
+    }
+    assert {(r.user_id, r.song, r.score) for r in affinity.recommended_songs(log).collect()} == {(1, "y", 2), (1, "z", 1), (2, "z", 1), (3, "y", 2)}
+
+
 def test_skips_are_found_across_ranges_of_items(spark, sf_small):
     log = spark.read.parquet(f"{sf_small}/play_log.parquet")
     whole = sorted(map(tuple, audience.song_skip_counts(log).collect()))
