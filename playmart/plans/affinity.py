@@ -136,7 +136,8 @@ def recommended_songs(log: DataFrame, most: int = 10, long_session: int = LONG_S
     partners = _partners(listed, most, long_session)
     lists = partners.groupBy("id").agg(F.collect_list(F.struct("with_id", "sessions")).alias("with"))
     users = filters.known_user(listed.withColumnRenamed("user", "userId"))
-    known = users.select(casts.text_to_long("userId").alias("user_id"), "id").distinct().join(lists, "id")
+    # A merge leaves the rows of one song side by side, so that their equal lists are sent in little space.
+    known = users.select(casts.text_to_long("userId").alias("user_id"), "id").distinct().join(lists.hint("merge"), "id")
     # A song without partners is nobody's partner, so it needn't be ruled out.
     offers = _gathered(known.select("user_id", "id", "with.with_id", "with.sessions"), "user_id", listed.count() * (most + 1))
     own = F.struct(F.col("id"), F.lit(None).cast("long").alias("sessions"))

@@ -66,6 +66,13 @@ def test_pairs_are_sent_as_lists(spark):
     assert not any("kind" in line and "with_id" in line for line in sent)
 
 
+def test_offers_to_a_user_are_sent_as_lists(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "ENTRIES_PER_TASK", 100)
+    log = spark.createDataFrame(_made_up_plays(), LOG)
+    sent = _exchanges(affinity.recommended_songs(log))
+    assert any("hashpartitioning(user_id" in line and "REPARTITION_BY_NUM" in line for line in sent)
+
+
 def test_sessions_without_id_or_with_several_users(spark):
     rows = [(None, "1", "a", "x"), (None, "2", "a", "y"), (5, "1", "a", "x"), (5, "2", "a", "x"), (5, "2", "a", "y"), (6, "3", "a", "x"), (6, "3", "a", "z")]
     log = spark.createDataFrame([(*r, "NextSong", 0, 0) for r in rows], LOG)
