@@ -1,7 +1,7 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
 Documents are encoded where they lie, and only lengths travel.  Pieces are dealt
-into groups of bounded size by a hash, and each group is packed online by best
+into groups of bounded size by a hash, and each group is packed as it streams by, by best
 fit: a piece goes to the open sequence it fills most.  A bitset holds which free
 spaces exist among the open sequences, so that one is found in a few operations.
 When all are taken the fullest closes.
@@ -26,37 +26,47 @@ GROUP_BYTES = 64 << 20
 OPEN_SEQUENCES = 512
 
 
-def best_fit(lengths: list[int], capacity: int, most_open: int = OPEN_SEQUENCES) -> tuple[list[int], list[int]]:
-    """Sequence number and offset of each piece, placed in the order given."""
-    free_spaces, open_by_space, n_open, n = 0, defaultdict(list), 0, 0
-    sequences, offsets = [], []
-    for length in lengths:
-        fitting = free_spaces >> length
+class BestFit:
+    """Places pieces one after another and remembers only the open sequences."""
+
+    def __init__(self, capacity: int, most_open: int = OPEN_SEQUENCES):
+        self.capacity, self.most_open = capacity, most_open
+        self._free_spaces, self._open_by_space, self._n_open, self._n = 0, defaultdict(list), 0, 0
+
+    def place(self, length: int) -> tuple[int, int]:
+        """Sequence number and offset of the next piece."""
+        open_by_space = self._open_by_space
+        fitting = self._free_spaces >> length
         if fitting:
             space = length + (fitting & -fitting).bit_length() - 1
         else:
-            if n_open == most_open:
-                fullest = (free_spaces & -free_spaces).bit_length() - 1
+            if self._n_open == self.most_open:
+                fullest = (self._free_spaces & -self._free_spaces).bit_length() - 1
                 open_by_space[fullest].pop()
-                n_open -= 1
+                self._n_open -= 1
                 if not open_by_space[fullest]:
-                    free_spaces ^= 1 << fullest
-            space = capacity
-            open_by_space[space].append(n)
-            free_spaces |= 1 << space
-            n_open += 1
-            n += 1
+                    self._free_spaces ^= 1 << fullest
+            space = self.capacity
+            open_by_space[space].append(self._n)
+            self._free_spaces |= 1 << space
+            self._n_open += 1
+            self._n += 1
         sequence = open_by_space[space].pop()
         if not open_by_space[space]:
-            free_spaces ^= 1 << space
-        sequences.append(sequence)
-        offsets.append(capacity - space)
+            self._free_spaces ^= 1 << space
         if space > length:
             open_by_space[space - length].append(sequence)
-            free_spaces |= 1 << (space - length)
+            self._free_spaces |= 1 << (space - length)
         else:
-            n_open -= 1
-    return sequences, offsets
+            self._n_open -= 1
+        return sequence, self.capacity - space
+
+
+def best_fit(lengths: list[int], capacity: int, most_open: int = OPEN_SEQUENCES) -> tuple[list[int], list[int]]:
+    """Sequence number and offset of each piece, placed in the order given."""
+    fit = BestFit(capacity, most_open)
+    placed = [fit.place(length) for length in lengths]
+    return [sequence for sequence, _ in placed], [offset for _, offset in placed]
 
 
 def _piece_batches(vocabulary: str, capacity: int, end_id: int, with_ids: bool):
@@ -82,13 +92,21 @@ def _piece_batches(vocabulary: str, capacity: int, end_id: int, with_ids: bool):
     return run
 
 
-def _pack_group(capacity: int, most_open: int):
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("draw", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        sequences, offsets = best_fit(table["length"].to_pylist(), capacity, most_open)
-        base = int(table["part"][0].as_py()) << 32
-        table = table.drop_columns(["part", "draw"])
-        return table.append_column("sequence_id", pa.array(np.array(sequences, np.int64) + base)).append_column("offset", pa.array(offsets, pa.int64()))
+def _pack_groups(capacity: int, most_open: int):
+    """Pack pieces that come ordered by ``part``; only a batch of them is held at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, fit = None, None
+        for batch in batches:
+            sequences, offsets = [], []
+            for part, length in zip(batch["part"].to_pylist(), batch["length"].to_pylist(), strict=True):
+                if part != now:
+                    now, fit = part, BestFit(capacity, most_open)
+                sequence, offset = fit.place(length)
+                sequences.append((part << 32) + sequence)
+                offsets.append(offset)
+            out = batch.drop_columns(["part"])
+            yield out.append_column("sequence_id", pa.array(sequences, pa.int64())).append_column("offset", pa.array(offsets, pa.int64()))
 
     return run
 
@@ -113,7 +131,6 @@ def pack_documents(
         _piece_batches(vocabulary, capacity, end_id, with_ids), columns
     )
     draw = F.xxhash64("doc_id", "piece")
-    return (
-        pieces.withColumn("draw", draw).withColumn("part", F.pmod(draw, F.lit(groups)))
-        .groupBy("part").applyInArrow(_pack_group(capacity, most_open), columns + ", sequence_id long, offset long")
-    )
+    dealt = pieces.withColumn("draw", draw).withColumn("part", F.pmod(draw, F.lit(groups))).repartition("part")
+    ordered = dealt.sortWithinPartitions("part", "draw", "doc_id", "piece").drop("draw")
+    return ordered.mapInArrow(_pack_groups(capacity, most_open), columns + ", sequence_id long, offset long")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from playmart.llm.language import identify_language, train_language_model
 from playmart.llm.mixture import mix_sources, mixed_documents, source_targets
-from playmart.llm.packing import best_fit, pack_documents
+from playmart.llm.packing import _pack_groups, best_fit, pack_documents
 from playmart.llm.quality import assess_quality
 from playmart.llm.sampling import held_out
 from playmart.llm.similarity_join import Bands, _signature_batches, _signatures, similar_documents
@@ -181,6 +181,20 @@ def test_best_fit_keeps_few_sequences_open():
     assert sequences == [0, 1, 0, 1, 2, 2] and offsets == [0, 0, 6, 5, 0, 9]
 
 
+def test_packing_holds_one_batch_at_a_time():
+    read = []
+
+    def batches():
+        for part, length in ((0, 6), (0, 4), (1, 5)):
+            read.append(part)
+            yield pa.record_batch({"part": [part], "length": [length]})
+
+    placed = []
+    for out in _pack_groups(10, 2)(batches()):
+        placed += [(len(read), r["sequence_id"], r["offset"]) for r in out.to_pylist()]
+    assert placed == [(1, 0, 0), (2, 0, 6), (3, 1 << 32, 0)]
+
+
 def test_encoder_equals_the_reference_tokenizer(tables):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
